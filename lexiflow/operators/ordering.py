@@ -61,7 +61,7 @@ def prefix_offsets(
 
     `order_cols` must be unique within a group. `bucket_keys` are one or two numeric Columns whose
     lexicographic order never contradicts `order_cols` (for example the leading sort key, or a numeric
-    prefix of it). With `hashed=True` the single key is a uniform 64-bit hash and buckets are its top bits,
+    prefix of it). With `hashed=True` the single key is a uniform signed 64-bit hash and buckets are its top bits,
     so no cut points are needed.
     """
     group_cols = list(group_cols)
@@ -69,7 +69,8 @@ def prefix_offsets(
     data = df.withColumn("_w", w)
     bcols: list[str] = []
     if hashed:
-        data = data.withColumn("_b0", F.shiftrightunsigned(bucket_keys[0], 52))
+        # The top 12 bits of a signed hash, kept signed so bucket order agrees with the hash order.
+        data = data.withColumn("_b0", F.shiftright(bucket_keys[0], 52))
         bcols.append("_b0")
     else:
         for i, key in enumerate(bucket_keys):
