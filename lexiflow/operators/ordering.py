@@ -11,39 +11,36 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 64
 MAX_CUT_GROUPS = 20_000
+# Groups up to this many rows are ordered by one window task each; larger groups are bucketed first.
+SINGLE_TASK_ROWS = 1_000_000
 
 
-def _cuts_expr(df: DataFrame, group_cols: list[str], key: str, buckets: int, name: str) -> Column:
-    """Collect per-group quantile cut points of `key` and return the bucket index as a Column."""
+def _with_bucket(data: DataFrame, group_cols: list[str], key: str, buckets: int, name: str) -> DataFrame:
+    """Add bucket column `name`: the number of per-group quantile cut points of `key` below the row's key.
+
+    The cut points are one small array per group, collected once (the number of groups is checked) and
+    joined back by broadcast.
+    """
     qs = [i / buckets for i in range(1, buckets)]
-    agg = df.groupBy(*group_cols).agg(F.percentile_approx(key, qs, 10_000).alias("_cuts"))
+    agg = data.groupBy(*group_cols).agg(F.percentile_approx(key, qs, 10_000).alias("_cuts"))
     rows = agg.limit(MAX_CUT_GROUPS + 1).collect()
     if len(rows) > MAX_CUT_GROUPS:
         raise ValueError(f"too many groups ({len(rows)}+) to bucket by collected cut points")
-
-    def bucket_for(cuts: Column) -> Column:
-        return F.size(F.filter(cuts, lambda c: c < F.col(key)))
-
+    below = F.size(F.filter(F.coalesce(F.col("_cuts"), F.array().cast("array<double>")),
+                            lambda c: c < F.col(key)))
     if not group_cols:
-        cuts = rows[0]["_cuts"] if rows else []
-        return bucket_for(F.array(*[F.lit(c) for c in (cuts or [])]).cast("array<double>")) if cuts else F.lit(0)
-    # A literal map from the group key (as a struct) to its cut points.
-    entries = []
-    for r in rows:
-        gkey = F.struct(*[F.lit(r[g]).cast(df.schema[g].dataType).alias(g) for g in group_cols])
-        cuts = r["_cuts"] or []
-        entries += [gkey, F.array(*[F.lit(float(c)) for c in cuts]).cast("array<double>") if cuts
-                    else F.array().cast("array<double>")]
-    if not entries:
-        return F.lit(0)
-    cmap = F.create_map(*entries)
-    own = F.element_at(cmap, F.struct(*[F.col(g).alias(g) for g in group_cols]))
-    return F.coalesce(bucket_for(own), F.lit(0))
+        cuts = [float(c) for c in (rows[0]["_cuts"] or [])] if rows else []
+        arr = F.array(*[F.lit(c) for c in cuts]).cast("array<double>") if cuts else F.array().cast("array<double>")
+        return data.withColumn("_cuts", arr).withColumn(name, below).drop("_cuts")
+    schema = agg.schema
+    table = data.sparkSession.createDataFrame([tuple(r) for r in rows], schema)
+    return data.join(F.broadcast(table), group_cols, "left").withColumn(name, below).drop("_cuts")
 
 
 def prefix_offsets(
@@ -55,6 +52,7 @@ def prefix_offsets(
     out: str = "before",
     buckets: int = DEFAULT_BUCKETS,
     hashed: bool = False,
+    single_task_rows: int | None = None,
 ) -> DataFrame:
     """Add `out`: the sum of `weight` (1 per row by default) over the rows of the same group that come
     strictly before the row in `order_cols` order.
@@ -63,10 +61,22 @@ def prefix_offsets(
     lexicographic order never contradicts `order_cols` (for example the leading sort key, or a numeric
     prefix of it). With `hashed=True` the single key is a uniform signed 64-bit hash and buckets are its top bits,
     so no cut points are needed.
+
+    One count per group decides the plan: when every group has at most `single_task_rows` rows (default
+    SINGLE_TASK_ROWS), each group is ordered by a single window task; otherwise groups are cut into buckets.
     """
     group_cols = list(group_cols)
+    limit = SINGLE_TASK_ROWS if single_task_rows is None else single_task_rows
     w = F.lit(1).cast("long") if weight is None else (F.col(weight) if isinstance(weight, str) else weight)
-    data = df.withColumn("_w", w)
+    # The input is read once per bucketing level and again for the final pass, so it is persisted.
+    data = df.withColumn("_w", w).persist(StorageLevel.MEMORY_AND_DISK)
+    sizes = data.groupBy(*group_cols).count().limit(MAX_CUT_GROUPS + 1).collect()
+    if len(sizes) > MAX_CUT_GROUPS:
+        raise ValueError(f"too many groups ({len(sizes)}+) for distributed ordering")
+    if max((r["count"] for r in sizes), default=0) <= limit:
+        whole = (Window.partitionBy(*group_cols) if group_cols else Window.partitionBy()).orderBy(*order_cols)
+        running = F.sum("_w").over(whole.rowsBetween(Window.unboundedPreceding, -1))
+        return data.withColumn(out, F.coalesce(running, F.lit(0))).drop("_w")
     bcols: list[str] = []
     if hashed:
         # The top 12 bits of a signed hash, kept signed so bucket order agrees with the hash order.
@@ -76,8 +86,7 @@ def prefix_offsets(
         for i, key in enumerate(bucket_keys):
             kname = f"_k{i}"
             data = data.withColumn(kname, key.cast("double"))
-            bucket = _cuts_expr(data, group_cols + bcols, kname, buckets, f"_b{i}")
-            data = data.withColumn(f"_b{i}", bucket)
+            data = _with_bucket(data, group_cols + bcols, kname, buckets, f"_b{i}")
             bcols.append(f"_b{i}")
     totals = data.groupBy(*group_cols, *bcols).agg(F.sum("_w").alias("_bt"))
     ordered = Window.partitionBy(*group_cols).orderBy(*bcols) if group_cols else Window.orderBy(*bcols)
@@ -99,9 +108,10 @@ def positions(
     out: str = "pos",
     hashed: bool = False,
     buckets: int = DEFAULT_BUCKETS,
+    single_task_rows: int | None = None,
 ) -> DataFrame:
     """Add `out`, the 0-based position of each row within its group in `order_cols` order."""
-    return prefix_offsets(df, group_cols, bucket_keys, order_cols, None, out, buckets, hashed)
+    return prefix_offsets(df, group_cols, bucket_keys, order_cols, None, out, buckets, hashed, single_task_rows)
 
 
 def average_ranks(df: DataFrame, group_cols: Sequence[str], value: str, out: str = "rank") -> DataFrame:
