@@ -27,9 +27,9 @@ from lexiflow.session import materialize
 FOLD_THREADS = 5
 
 
-def run_folds(folds: Sequence[int], fit_and_score: Callable[[int], DataFrame]) -> DataFrame:
+def run_folds(folds: Sequence[int], fit_and_score: Callable[[int], DataFrame], threads: int = FOLD_THREADS) -> DataFrame:
     """Union of each fold's held-out scores, folds fitted concurrently."""
-    with ThreadPoolExecutor(max_workers=max(1, min(len(folds), FOLD_THREADS))) as pool:
+    with ThreadPoolExecutor(max_workers=max(1, min(len(folds), threads))) as pool:
         parts = list(pool.map(fit_and_score, folds))
     out = parts[0]
     for p in parts[1:]:
@@ -116,6 +116,44 @@ def dense_logistic_oof(docs: DataFrame, vector: str, max_iter: int = 200, invers
     return run_folds(folds, fit_and_score)
 
 
+def lsa_oof(docs: DataFrame, tokens: str, max_features: int, k: int, make_classifier: Callable[[int], object],
+            scale: bool = False) -> DataFrame:
+    """review_id, kfold, label, pred from a classifier on k uncentred SVD components of TF-IDF, with the
+    vocabulary, IDF and SVD basis fitted on the training folds only."""
+    from pyspark.ml.feature import StandardScaler
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+
+    from lexiflow.operators.lsa import fit_lsa, project
+
+    docs = materialize(docs.select("review_id", "kfold", "label", tokens))
+    folds = fold_ids(docs)
+    stats = materialize(term_fold_counts(docs, tokens, folds))
+    sizes = {r["kfold"]: r["count"] for r in docs.groupBy("kfold").count().collect()}
+    total = sum(sizes.values())
+
+    def fit_and_score(f: int) -> DataFrame:
+        vocab = fold_vocabulary(stats, f, max_features)
+        n_train = total - sizes[f]
+        idf = FT.idf_values([d for _, d in vocab], n_train)
+        vectors = PipelineModel(FT.vector_stages([t for t, _ in vocab], tokens, idf)).transform(docs)
+        vectors = materialize(vectors.select("review_id", "kfold", "label", "features"))
+        basis = fit_lsa(vectors.filter(F.col("kfold") != f), k)
+        comps = project(vectors, basis, out="_lsa").select(
+            "review_id", "kfold", "label", F.col("label").cast("double").alias("_y"),
+            array_to_vector("_lsa").alias("_x"))
+        stages = []
+        feats = "_x"
+        if scale:
+            stages.append(StandardScaler(inputCol="_x", outputCol="_xs", withMean=True, withStd=True))
+            feats = "_xs"
+        clf = make_classifier(basis.shape[1]).setFeaturesCol(feats).setLabelCol("_y")
+        model = Pipeline(stages=stages + [clf]).fit(comps.filter(F.col("kfold") != f))
+        return model.transform(comps.filter(F.col("kfold") == f)).select(
+            "review_id", "kfold", "label", vector_to_array("probability")[1].alias("pred"))
+
+    return run_folds(folds, fit_and_score, threads=2)
+
+
 class NaiveBayesTables:
     """A fitted multinomial naive Bayes model held as tables.
 

@@ -55,6 +55,38 @@ def oof_logistic_lemma_ngrams(spark: SparkSession, root: str) -> DataFrame:
     return write_scores(spark, C.logistic_oof(docs, "grams", 750, tfidf=True), "lr_lemma")
 
 
+def cleaned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Folded reviews with ASCII punctuation stripped, tokenized, English stop words removed."""
+    from lexiflow.functions.text import english_stop_words, remove_stop_words, strip_punctuation
+
+    folded = folded_reviews(spark, root)
+    toks = tokens_or_empty(tokenize_punct(strip_punctuation("review")))
+    return folded.withColumn("tokens", remove_stop_words(toks, english_stop_words()))
+
+
+def oof_forest_lsa(spark: SparkSession, root: str, k: int = 150, trees: int = 200, max_depth: int = 12,
+                   seed: int = 42) -> DataFrame:
+    """Random forest (200 trees, square-root feature subsets) on 150 LSA components of 5,000-term TF-IDF of
+    cleaned reviews, per fold."""
+    from pyspark.ml.classification import RandomForestClassifier
+
+    def make(_):
+        return RandomForestClassifier(numTrees=trees, featureSubsetStrategy="sqrt", maxDepth=max_depth, seed=seed)
+
+    return write_scores(spark, C.lsa_oof(cleaned_tokens(spark, root), "tokens", 5000, k, make), "rf_lsa")
+
+
+def oof_mlp_lsa(spark: SparkSession, root: str, k: int = 200, seed: int = 42) -> DataFrame:
+    """Multilayer perceptron (hidden layers 128 and 64) on 200 standardised LSA components of 5,000-term
+    TF-IDF of cleaned reviews, per fold."""
+    from pyspark.ml.classification import MultilayerPerceptronClassifier
+
+    def make(width):
+        return MultilayerPerceptronClassifier(layers=[width, 128, 64, 2], maxIter=200, seed=seed)
+
+    return write_scores(spark, C.lsa_oof(cleaned_tokens(spark, root), "tokens", 5000, k, make, scale=True), "mlp_lsa")
+
+
 def model_save_reload(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Fit naive Bayes on all clean labelled reviews, save it with its vocabulary and label tables, reload it
     in a new session and score every unique review with both: review_id, pred_saved, pred_loaded."""
