@@ -80,9 +80,12 @@ def tokens_or_empty(tokens: Column) -> Column:
 
 
 def remove_stop_words(tokens: Column | str, stop_words: list[str]) -> Column:
-    """Drop tokens whose lower-cased form is a stop word, keeping order and repeats."""
-    stop = F.array(*[F.lit(w) for w in sorted(set(stop_words))])
-    return F.filter(_col(tokens), lambda t: ~F.array_contains(stop, F.lower(t)))
+    """Drop tokens whose lower-cased form is a stop word, keeping order and repeats.
+
+    The membership test is an IN list, which the optimizer turns into a hash-set lookup.
+    """
+    words = sorted(set(stop_words))
+    return F.filter(_col(tokens), lambda t: ~F.lower(t).isin(words))
 
 
 def keep_alphabetic(tokens: Column | str) -> Column:
