@@ -96,8 +96,8 @@ def keep_alphabetic(tokens: Column | str) -> Column:
 def with_bigrams(tokens: Column | str) -> Column:
     """Unigrams in order, followed by each adjacent pair joined by one space."""
     t = _col(tokens)
-    firsts = F.slice(t, 1, F.greatest(F.size(t) - 1, F.lit(0)))
-    bigrams = F.transform(firsts, lambda x, i: F.concat(x, F.lit(" "), F.element_at(t, i + 2)))
+    n = F.greatest(F.size(t) - 1, F.lit(0))
+    bigrams = F.zip_with(F.slice(t, 1, n), F.slice(t, 2, n), lambda a, b: F.concat(a, F.lit(" "), b))
     return F.concat(t, bigrams)
 
 

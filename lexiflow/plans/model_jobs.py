@@ -50,8 +50,8 @@ def oof_logistic_lemma_ngrams(spark: SparkSession, root: str) -> DataFrame:
     """Logistic regression on unigram and bigram TF-IDF (750 terms) of noun-lemmatised reviews."""
     folded = folded_reviews(spark, root)
     lemmas = lemmatize(folded, "review_id", "review", read_table(spark, root, "lemma_lexicon"), "lemmatized")
-    docs = folded.join(lemmas, "review_id").withColumn(
-        "grams", with_bigrams(tokens_or_empty(tokenize_punct("lemmatized"))))
+    docs = folded.join(lemmas, "review_id").withColumn("_t", tokens_or_empty(tokenize_punct("lemmatized")))
+    docs = docs.withColumn("grams", with_bigrams("_t")).drop("_t")
     return write_scores(spark, C.logistic_oof(docs, "grams", 750, tfidf=True), "lr_lemma")
 
 

@@ -71,7 +71,8 @@ def keep_alphabetic(spark: SparkSession, root: str) -> DataFrame:
 
 def word_ngrams(spark: SparkSession, root: str) -> DataFrame:
     """Word tokens followed by their adjacent pairs joined by a space."""
-    return _reviews(spark, root).select("review_id", T.with_bigrams(T.tokenize_words("review")).alias("ngrams"))
+    words = _reviews(spark, root).select("review_id", T.tokenize_words("review").alias("_w"))
+    return words.select("review_id", T.with_bigrams("_w").alias("ngrams"))
 
 
 def stem_reviews(spark: SparkSession, root: str) -> DataFrame:
