@@ -83,3 +83,33 @@ def test_lemmatize_example(spark):
                                "id int, t string")
     got = {r["id"]: r["out"] for r in lemmatize(df, "id", "t", lex).collect()}
     assert got == {1: "she like these book", 2: None, 3: "", 4: "zzz book"}
+
+
+WHITE_SPACE_CHARS = "\t\n\x0b\f\r \x85\xa0 " + "".join(chr(c) for c in range(0x2000, 0x200B)) + \
+    "    　"
+
+
+def _brute_stem(text, rules):
+    if text is None:
+        return None
+    for ch in WHITE_SPACE_CHARS:
+        text = text.replace(ch, " ")
+    out = []
+    for word in (w.lower() for w in text.split(" ") if w):
+        for step in sorted({r[0] for r in rules}):
+            hits = [r for r in rules if r[0] == step and word.endswith(r[1]) and len(word) - len(r[1]) >= r[3]]
+            if hits:
+                _, suffix, repl, _ = max(hits, key=lambda r: len(r[1]))
+                word = word[:len(word) - len(suffix)] + repl
+        out.append(word)
+    return " ".join(out)
+
+
+@pytest.mark.parametrize("which", ["sf0001", "odd"])
+def test_stem_reviews_match_brute_force(spark, request, which):
+    folder = request.getfixturevalue(which)
+    rules = [tuple(r) for r in spark.read.parquet(f"{folder}/suffix_rules.parquet")
+             .select("step", "suffix", "replacement", "min_stem").collect()]
+    raw = {r["review_id"]: r["review"] for r in spark.read.parquet(f"{folder}/reviews.parquet").collect()}
+    got = {r["review_id"]: r["out"] for r in J.stem_reviews(spark, folder).collect()}
+    assert got == {k: _brute_stem(v, rules) for k, v in raw.items()}
