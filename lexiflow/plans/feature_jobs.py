@@ -58,9 +58,8 @@ def tfidf_vectors(tokens: DataFrame, vocab: DataFrame, n_docs: int, tokens_col:
     """MLlib TF-IDF vectors (`features`) of token rows over a fitted vocabulary with document frequencies
     measured on `tokens` itself."""
     vocabulary = FT.collect_vocabulary(vocab)
-    occ = FT.explode_tokens(tokens, ["review_id"], tokens_col).distinct()
-    dfreq = {r[0]: r[1] for r in occ.join(F.broadcast(vocab.select("term")), "term")
-             .groupBy("term").count().collect()}
+    occ = FT.explode_tokens(tokens, ["review_id"], tokens_col).join(F.broadcast(vocab.select("term")), "term")
+    dfreq = {r[0]: r[1] for r in occ.select("review_id", "term").distinct().groupBy("term").count().collect()}
     idf = FT.idf_values([dfreq.get(t, 0) for t in vocabulary], n_docs)
     model = PipelineModel(FT.vector_stages(vocabulary, tokens_col, idf))
     return model.transform(tokens)

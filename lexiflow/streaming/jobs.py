@@ -93,8 +93,8 @@ def sentiment_pipeline_model(spark: SparkSession, root: str, max_features: int =
     n = docs.count()
     vocab = FT.top_terms(FT.term_totals(FT.explode_tokens(docs, ["review_id"], "tokens")), max_features)
     vocabulary = FT.collect_vocabulary(vocab)
-    dfreq = {r[0]: r[1] for r in FT.explode_tokens(docs, ["review_id"], "tokens").distinct()
-             .groupBy("term").count().join(F.broadcast(vocab.select("term")), "term").collect()}
+    in_vocab = FT.explode_tokens(docs, ["review_id"], "tokens").join(F.broadcast(vocab.select("term")), "term")
+    dfreq = {r[0]: r[1] for r in in_vocab.select("review_id", "term").distinct().groupBy("term").count().collect()}
     idf = FT.idf_values([dfreq.get(t, 0) for t in vocabulary], n)
     lr = LogisticRegression(featuresCol="features", labelCol="_y", maxIter=200, regParam=1.0 / n,
                             standardization=False)
