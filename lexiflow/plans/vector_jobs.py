@@ -32,7 +32,8 @@ def word_vector_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def crawl_vectors(spark: SparkSession, root: str) -> DataFrame:
-    return read_word_vectors(spark, root).filter(F.col("file") == CRAWL_FILE).select("token", "vector")
+    """token, vector of the crawl file, parsed once and checkpointed: jobs size-check it, then join it."""
+    return materialize(read_word_vectors(spark, root).filter(F.col("file") == CRAWL_FILE).select("token", "vector"))
 
 
 def filtered_reviews(spark: SparkSession, root: str) -> DataFrame:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
 from lexiflow.operators import embeddings as E
+from lexiflow.plans import vector_jobs as V
+from lexiflow.sources.tables import read_table, unique_reviews
 from lexiflow.sources.vectors import parse_vector_lines, skipped_line_counts
 
 
@@ -48,3 +51,16 @@ def test_pooling_masks_padding(spark):
     docs = spark.createDataFrame([(1, [0, 0, 1, 2]), (2, [0, 0, 0, 0])], "id int, ids array<int>")
     got = {r["id"]: r["pooled"] for r in E.pooled_mean_max(docs, "id", "ids", matrix, 2).collect()}
     assert got[1] == [2.0, -1.0, 3.0, 0.0] and got[2] == [0.0, 0.0, 0.0, 0.0]
+
+
+def test_sentence_vectors_match_numpy_over_whole_table(spark, sf0001):
+    reviews = V.sentence_tokens(unique_reviews(read_table(spark, sf0001, "reviews")).select("review_id", "review"))
+    table = {r["token"]: np.array(r["vector"]) for r in V.crawl_vectors(spark, sf0001).collect()}
+    got = {r["review_id"]: r["vec"] for r in V.sentence_vectors(spark, sf0001).collect()}
+    kept = {r["review_id"]: r["kept"] for r in reviews.select("review_id", "kept").collect()}
+    assert set(got) == set(kept)
+    for rid, toks in kept.items():
+        total = sum((table[t] for t in toks if t in table), np.zeros(V.DIM))
+        norm = np.linalg.norm(total)
+        want = total / norm if norm > 0 else total
+        assert np.allclose(got[rid], want, atol=1e-9), rid
