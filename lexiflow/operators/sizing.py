@@ -8,9 +8,15 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 
 
+def fits_broadcast(df: DataFrame, row_bytes: int, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Whether the rows of `df` times `row_bytes` (a generous per-row estimate) fit `max_bytes`; the count
+    stops after one row more than the budget allows."""
+    max_rows = max(1, max_bytes // max(1, row_bytes))
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def broadcast_if_small(df: DataFrame, row_bytes: int, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """`df` marked for broadcast when its rows times `row_bytes` (a generous per-row estimate) fit
     `max_bytes`; otherwise `df` unchanged, so the join shuffles both sides (and adaptive execution may still
-    split skewed partitions). The count stops after one row more than the budget allows."""
-    max_rows = max(1, max_bytes // max(1, row_bytes))
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    split skewed partitions)."""
+    return F.broadcast(df) if fits_broadcast(df, row_bytes, max_bytes) else df
