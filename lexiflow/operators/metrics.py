@@ -96,3 +96,14 @@ def log_sum_exp(logits: Column) -> Column:
 def softmax_nll(logits: Column, true_index: Column) -> Column:
     """Negative log-likelihood of the class at 0-based `true_index` under a softmax of `logits`."""
     return log_sum_exp(logits) - F.element_at(logits, true_index + 1)
+
+
+def held_out_accuracy(predictions: DataFrame, truth: str, predicted: str, by: list[str] | None = None) -> DataFrame:
+    """by..., n, accuracy, majority_share: held-out size, share predicted right, and the share of the most
+    frequent true class (the accuracy of always answering it), from one count per (group, class)."""
+    by = by or []
+    per_class = predictions.groupBy(*by, truth).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum((F.col(truth) == F.col(predicted)).cast("long")).alias("_right"))
+    rows = per_class.groupBy(*by).agg(F.sum("_n").alias("n"), F.sum("_right").alias("_right"), F.max("_n").alias("_top"))
+    return rows.select(*by, "n", (F.col("_right") / F.col("n")).alias("accuracy"),
+                       (F.col("_top") / F.col("n")).alias("majority_share"))

@@ -137,7 +137,8 @@ def name_classifier_fit_eval(spark: SparkSession, root: str) -> DataFrame:
     return scored.join(F.broadcast(pred), "_pid").select("category", "line_no", "name", "predicted", "score")
 
 
-def name_classifier_report(predictions: DataFrame) -> DataFrame:
-    """Held-out accuracy and mean log loss (of the predicted-class probability as a lower bound)."""
-    return predictions.agg(F.avg((F.col("category") == F.col("predicted")).cast("double")).alias("accuracy"),
-                           F.count(F.lit(1)).alias("n"))
+def name_classifier_report(spark: SparkSession, root: str) -> DataFrame:
+    """n, accuracy, majority_share of the name classifier on its 500 held-out names: one row."""
+    from lexiflow.operators.metrics import held_out_accuracy
+
+    return held_out_accuracy(name_classifier_fit_eval(spark, root), "category", "predicted")

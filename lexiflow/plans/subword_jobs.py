@@ -103,7 +103,8 @@ def emotion_classifier(spark: SparkSession, root: str) -> DataFrame:
                          F.array_max(probs).alias("score"))
 
 
-def emotion_accuracy(predictions: DataFrame) -> DataFrame:
-    """Accuracy per split."""
-    return predictions.groupBy("split").agg(F.avg((F.col("label") == F.col("predicted")).cast("double")).alias("accuracy"),
-                                            F.count(F.lit(1)).alias("n"))
+def emotion_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """split, n, accuracy, majority_share of the emotion classifier on the validation and test splits."""
+    from lexiflow.operators.metrics import held_out_accuracy
+
+    return held_out_accuracy(emotion_classifier(spark, root), "label", "predicted", ["split"])
