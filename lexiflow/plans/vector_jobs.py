@@ -10,6 +10,7 @@ from lexiflow.functions.text import (english_stop_words, keep_alphabetic, remove
                                      tokenize_punct, tokens_or_empty)
 from lexiflow.operators import classifiers as C
 from lexiflow.operators import embeddings as E
+from lexiflow.operators.sizing import broadcast_if_small
 from lexiflow.plans.feature_jobs import folded_reviews
 from lexiflow.plans.model_jobs import write_scores
 from lexiflow.session import materialize, scratch_path
@@ -110,10 +111,8 @@ def oof_pooled_embedding_classifier(spark: SparkSession, root: str) -> DataFrame
     seen = occ.groupBy("token").agg(F.collect_set("kfold").alias("_folds"))
     known = occ.join(seen, "token").filter(F.exists("_folds", lambda g: g != F.col("kfold")))
     kept = E.last_positions(known, "review_id", SEQUENCE_LENGTH)
-    vecs = kept.join(crawl_vectors(spark, root), "token", "left").withColumn(
-        "vector", F.coalesce("vector", E.zeros(DIM)))
-    pooled = vecs.groupBy("review_id").agg(F.collect_list("vector").alias("_v")).select(
-        "review_id", F.concat(F.transform(E.sum_vectors(F.col("_v"), DIM), lambda x: x / F.size("_v")),
-                              E.max_vectors(F.col("_v"), DIM)).alias("pooled"))
+    vectors = broadcast_if_small(crawl_vectors(spark, root), E.vector_row_bytes(DIM))
+    vecs = kept.join(vectors, "token", "left").withColumn("vector", F.coalesce("vector", E.zeros(DIM)))
+    pooled = E.mean_max_by(vecs, "review_id", "vector", DIM, "pooled")
     feats = folded.join(pooled, "review_id", "left").withColumn("pooled", F.coalesce("pooled", E.zeros(2 * DIM)))
     return write_scores(spark, C.dense_logistic_oof(feats, "pooled", standardize=True), "pooled_embedding")
