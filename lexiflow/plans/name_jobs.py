@@ -112,27 +112,34 @@ def name_classifier_stages():
 def fit_name_classifier(spark: SparkSession, root: str, seed: int = 42, out_dir: str | None = None):
     """Fit on all but a seeded hold-out of 500 lines; save the model and its category list.
 
-    Returns (held-out predictions with probability, categories, saved path).
+    Returns (held-out lines, the reloaded model, categories, saved path). When the hold-out takes every line
+    there is nothing to fit: the model is None and none is saved.
     """
     out_dir = out_dir or scratch_path(spark, "name-classifier")
     names = read_category_names(spark, root, out_dir).filter(F.col("name") != "")
     split = random_holdout(names, ["category", "line_no"], HOLDOUT_SIZE, seed)
     data = split.withColumn("label", F.col("category_id").cast("double")).cache()
-    model = Pipeline(stages=name_classifier_stages()).fit(data.filter(F.col("split") == "train"))
-    model.write().overwrite().save(f"{out_dir}/model")
     cats = spark.read.parquet(f"{out_dir}/categories")
-    held = PipelineModel.load(f"{out_dir}/model").transform(data.filter(F.col("split") == "valid"))
-    return held, cats, out_dir
+    held = data.filter(F.col("split") == "valid")
+    train = data.filter(F.col("split") == "train")
+    if train.limit(1).count() == 0:
+        return held, None, cats, out_dir
+    Pipeline(stages=name_classifier_stages()).fit(train).write().overwrite().save(f"{out_dir}/model")
+    return held, PipelineModel.load(f"{out_dir}/model"), cats, out_dir
 
 
 def name_classifier_fit_eval(spark: SparkSession, root: str) -> DataFrame:
-    """Held-out lines with the predicted category and its probability."""
+    """Held-out lines with the predicted category and its probability (NULL when no line was left to fit)."""
     from pyspark.ml.functions import vector_to_array
 
-    held, cats, _ = fit_name_classifier(spark, root)
+    held, model, cats, _ = fit_name_classifier(spark, root)
+    if model is None:
+        return held.select("category", "line_no", "name", F.lit(None).cast("string").alias("predicted"),
+                           F.lit(None).cast("double").alias("score"))
     probs = vector_to_array("probability")
-    scored = held.select("category", "line_no", "name", F.array_max(probs).alias("score"),
-                         (F.array_position(probs, F.array_max(probs)) - 1).cast("int").alias("_pid"))
+    scored = model.transform(held).select(
+        "category", "line_no", "name", F.array_max(probs).alias("score"),
+        (F.array_position(probs, F.array_max(probs)) - 1).cast("int").alias("_pid"))
     pred = cats.select(F.col("category_id").alias("_pid"), F.col("category").alias("predicted"))
     return scored.join(F.broadcast(pred), "_pid").select("category", "line_no", "name", "predicted", "score")
 
