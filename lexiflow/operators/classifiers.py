@@ -22,9 +22,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexiflow.operators import features as FT
+from lexiflow.operators.sizing import MAX_BROADCAST_BYTES, broadcast_if_small
 from lexiflow.session import materialize
 
 FOLD_THREADS = 5
+# Per-row size estimate of a naive Bayes term table: the term and two log probabilities.
+TERM_ROW_BYTES = 96
 
 
 def run_folds(folds: Sequence[int], fit_and_score: Callable[[int], DataFrame], threads: int = FOLD_THREADS) -> DataFrame:
@@ -161,9 +164,10 @@ class NaiveBayesTables:
     classes: label, log_prior (unsmoothed training share). Terms outside `terms` are ignored.
     """
 
-    def __init__(self, terms: DataFrame, classes: DataFrame):
+    def __init__(self, terms: DataFrame, classes: DataFrame, n_terms: int | None = None):
         self.terms = terms
         self.classes = classes
+        self.n_terms = n_terms
 
     @staticmethod
     def from_counts(counts: DataFrame, doc_counts: dict[int, int]) -> NaiveBayesTables:
@@ -176,7 +180,7 @@ class NaiveBayesTables:
         total = sum(doc_counts.values())
         priors = [(c, math.log(doc_counts[c] / total) if doc_counts.get(c) else None) for c in (0, 1)]
         classes = spark.createDataFrame(priors, "label int, log_prior double")
-        return NaiveBayesTables(terms, classes)
+        return NaiveBayesTables(terms, classes, v)
 
     @staticmethod
     def fit(docs: DataFrame, tokens: str, label: str = "label") -> NaiveBayesTables:
@@ -193,8 +197,13 @@ class NaiveBayesTables:
             only = 1.0 if priors.get(1) is not None else 0.0
             return docs.select(key, F.lit(only).alias(out))
         occ = docs.select(key, F.explode(tokens).alias("term")).groupBy(key, "term").agg(F.count(F.lit(1)).alias("_n"))
-        # Contributions are summed in term order so a score does not depend on shuffle order.
-        parts = occ.join(self.terms, "term").groupBy(key).agg(F.array_sort(F.collect_list(
+        # Contributions are summed in term order so a score does not depend on shuffle order. The term table
+        # is uncapped, so it is broadcast only when its counted size fits the budget.
+        if self.n_terms is None:
+            terms = broadcast_if_small(self.terms, TERM_ROW_BYTES)
+        else:
+            terms = F.broadcast(self.terms) if self.n_terms * TERM_ROW_BYTES <= MAX_BROADCAST_BYTES else self.terms
+        parts = occ.join(terms, "term").groupBy(key).agg(F.array_sort(F.collect_list(
             F.struct("term", (F.col("_n") * F.col("lp0")).alias("a"), (F.col("_n") * F.col("lp1")).alias("b")))).alias("_p"))
         per = parts.select(key, F.aggregate("_p.a", F.lit(0.0), lambda x, y: x + y).alias("_s0"),
                            F.aggregate("_p.b", F.lit(0.0), lambda x, y: x + y).alias("_s1"))
