@@ -6,6 +6,10 @@ punctuation or symbol character. Each *distinct* word is then encoded once: its
 the longest piece) are joined to the piece table, the longest match at every start is kept, and an
 `aggregate` walks the greedy longest-match path from the first character. A word that cannot be covered, or
 is longer than 100 characters, becomes one [UNK]. Encodings are joined back to the word occurrences.
+
+The piece table and the per-word encodings (one row per distinct word, so they grow with the corpus) are
+broadcast only when their counted size fits the budget; then word occurrences stay in their document's
+partition and the per-document assembly needs no shuffle of the occurrences.
 """
 
 from __future__ import annotations
@@ -17,8 +21,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexiflow.functions.text import WHITE_SPACE
+from lexiflow.operators.sizing import broadcast_if_small
+from lexiflow.session import materialize
 
 MAX_WORD_CHARS = 100
+# Per-row size estimates for the broadcast checks: a piece with its id, and a word (at most 100 characters)
+# with its piece ids.
+PIECE_ROW_BYTES = 96
+CODE_ROW_BYTES = 320
 CONTINUATION = "##"
 WORD_PATTERN = f"[\\p{{P}}\\p{{S}}]|[^\\p{{P}}\\p{{S}}{WHITE_SPACE}]+"
 
@@ -66,7 +76,7 @@ def encode_words(words: DataFrame, pieces: DataFrame, unk_id: int, word: str = "
     sub = F.col(word).substr(F.col("_sp.s") + 1, F.col("_sp.n"))
     spans = spans.select(word, "_L", F.col("_sp.s").alias("s"), F.col("_sp.n").alias("n"),
                          F.when(F.col("_sp.s") == 0, sub).otherwise(F.concat(F.lit(CONTINUATION), sub)).alias("piece"))
-    matched = spans.join(pieces.select("piece", "piece_id"), "piece")
+    matched = spans.join(broadcast_if_small(pieces.select("piece", "piece_id"), PIECE_ROW_BYTES), "piece")
     longest = matched.groupBy(word, "_L", "s").agg(F.max_by(F.struct("n", "piece_id"), "n").alias("m"))
     per_word = longest.groupBy(word, "_L").agg(F.map_from_entries(F.collect_list(F.struct("s", "m"))).alias("_m"))
     init = F.struct(F.lit(0).alias("pos"), F.array().cast("array<int>").alias("ids"), F.lit(True).alias("ok"))
@@ -92,7 +102,7 @@ def encoder_inputs(docs: DataFrame, key: str, text: str, pieces: DataFrame, max_
     zeros to max_len."""
     sp = special_ids(pieces, ["[UNK]", "[CLS]", "[SEP]", "[PAD]"])
     occ = docs.select(key, F.posexplode(basic_words(F.col(text))).alias("_pos", "word"))
-    codes = encode_words(occ, pieces, sp["[UNK]"])
+    codes = broadcast_if_small(materialize(encode_words(occ, pieces, sp["[UNK]"])), CODE_ROW_BYTES)
     seq = (occ.join(codes, "word").groupBy(key)
            .agg(F.array_sort(F.collect_list(F.struct("_pos", "ids"))).alias("_s")))
     out = docs.select(key).join(seq, key, "left")
@@ -112,7 +122,8 @@ def decode(docs: DataFrame, key: str, ids: str, pieces: DataFrame, out: str = "t
     """key, out: ids without [PAD], [CLS] and [SEP] mapped to pieces, space-joined, continuations merged."""
     drop = list(special_ids(pieces, ["[PAD]", "[CLS]", "[SEP]"]).values())
     occ = docs.select(key, F.posexplode(ids).alias("_pos", "piece_id")).filter(~F.col("piece_id").isin(drop))
-    words = (occ.join(pieces.select("piece_id", "piece"), "piece_id").groupBy(key)
+    table = broadcast_if_small(pieces.select("piece_id", "piece"), PIECE_ROW_BYTES)
+    words = (occ.join(table, "piece_id").groupBy(key)
              .agg(F.array_sort(F.collect_list(F.struct("_pos", "piece"))).alias("_s")))
     out_df = docs.select(key).join(words, key, "left")
     joined = F.coalesce(F.array_join("_s.piece", " "), F.lit(""))
