@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexiflow.llm import language_id, license_scan, minhash, mixing, packing, spot_signatures, toxicity, url_templates
+from lexiflow.llm import embedding_links, language_id, license_scan, minhash, mixing, packing, spot_signatures, toxicity, url_templates
 from lexiflow.sources.tables import read_table
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -71,3 +71,8 @@ def edit_fingerprints(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of near-duplicate documents and the one of each that stays."""
     return minhash.near_duplicates(read_table(spark, root, "documents"))
+
+
+def embedding_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of near-duplicate embeddings."""
+    return embedding_links.similar_embeddings(read_table(spark, root, "embeddings"))
