@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexiflow.llm import embedding_links, language_id, license_scan, minhash, mixing, packing, spot_signatures, toxicity, url_templates
+from lexiflow.llm import embedding_links, language_id, license_scan, minhash, mixing, packing, spot_signatures, suffix_dedup, toxicity, url_templates
 from lexiflow.sources.tables import read_table
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -54,13 +54,18 @@ def _hash_of_id(doc_id: Column, parts: int) -> Column:
     return F.pmod(F.crc32(doc_id.cast("string").cast("binary")), F.lit(parts))
 
 
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """A model that has seen the labels of three quarters of the documents; the others can test it."""
+    return toxicity.train_toxicity_model(docs, labels.filter(_hash_of_id(F.col("doc_id"), 4) != 2))
+
+
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document, learned from the labels of three quarters; the others are marked as held out."""
-    docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
-    model = toxicity.train_toxicity_model(docs, labels.filter(_hash_of_id(F.col("doc_id"), 4) != 2))
+    docs = read_table(spark, root, "documents")
+    model = toxicity_model(docs, read_table(spark, root, "labels"))
     held_out = F.coalesce(_hash_of_id(F.col("doc_id"), 4) == 2, F.lit(False))
     return toxicity.score_toxicity(docs, model).select(
-        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= toxicity.TOXIC_SCORE).cast("int").alias("predicted"))
 
 
 def edit_fingerprints(spark: SparkSession, root: str) -> DataFrame:
@@ -76,3 +81,10 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of near-duplicate embeddings."""
     return embedding_links.similar_embeddings(read_table(spark, root, "embeddings"))
+
+
+def passage_removals(spark: SparkSession, root: str) -> DataFrame:
+    """What every document loses to passages of 50 bytes that earlier documents hold, and a digest of the rest."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return suffix_dedup.remove_repeated_passages(docs).select(
+        "document.doc_id", F.col("n_bytes").cast("long"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -151,3 +151,9 @@ def _still_apart(members: DataFrame, links: DataFrame) -> DataFrame:
     split = known.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                       F.min(F.struct("doc_id", "component")).alias("first")).filter("low < high")
     return materialize(known.join(split, "band").select("band", "doc_id", "least", "component", F.col("first.component").alias("first_component")))
+
+
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """The rows of `docs`, with all their columns, but for documents that stand behind another of their group."""
+    behind = materialize(near_duplicates(docs).filter("not kept").select("doc_id").distinct())
+    return docs.join(broadcast_if_small(behind, 16), "doc_id", "left_anti").select(docs.columns)

@@ -15,7 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexiflow.llm.text_arrays import LOWER, NOT_SPACE, RangeHashes, text_slices, word_bounds
@@ -23,6 +23,7 @@ from lexiflow.llm.text_arrays import LOWER, NOT_SPACE, RangeHashes, text_slices,
 SAMPLE_LABELS = 12_000
 BEGINNINGS = (4, 6, 24)  # bytes of a word's beginning that are looked at
 MAX_TERMS = 5_000
+TOXIC_SCORE = 0.3
 CHANCE = 1e-4
 TOXIC_SHARE = 0.8  # of the documents with a term
 
@@ -233,7 +234,8 @@ def _fit_curve(evidence: np.ndarray, toxic: np.ndarray, steps: int = 50) -> tupl
 
 
 def _evidence(rows: DataFrame, model: ToxicityModel) -> DataFrame:
-    """The summed weight of each row's text: key (the first column), evidence."""
+    """The summed weight of each row's text: key (the first column, of any type), evidence."""
+    key_type = rows.schema[0].dataType.simpleString()
     shared = rows.sparkSession.sparkContext.broadcast(model)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -251,7 +253,12 @@ def _evidence(rows: DataFrame, model: ToxicityModel) -> DataFrame:
                 sums = np.bincount(text[hit], model.weights[at[hit]], rows.num_rows)
             yield pa.record_batch([rows.column(0), pa.array(sums)], names=["key", "evidence"])
 
-    return rows.mapInArrow(weigh, "key long, evidence double")
+    return rows.mapInArrow(weigh, f"key {key_type}, evidence double")
+
+
+def _score(model: ToxicityModel) -> Column:
+    power = F.lit(model.slope) * F.log1p("evidence") + F.lit(model.bias)
+    return 1 / (1 + F.exp(-F.greatest(F.lit(-30.0), F.least(F.lit(30.0), power))))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -260,6 +267,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     NULL and empty texts have no evidence and get the lowest score. Equal texts get equal scores, repeated rows a row
     each, an empty table no row; columns besides doc_id and text are not read.
     """
-    found = _evidence(docs.select(F.col("doc_id").cast("long"), "text"), model)
-    power = F.greatest(F.lit(-30.0), F.least(F.lit(30.0), F.lit(model.slope) * F.log1p("evidence") + F.lit(model.bias)))
-    return found.select(F.col("key").alias("doc_id"), (1 / (1 + F.exp(-power))).alias("score"))
+    return _evidence(docs.select(F.col("doc_id").cast("long"), "text"), model).select(
+        F.col("key").alias("doc_id"), _score(model).alias("score"))
+
+
+def acceptable_documents(docs: DataFrame, model: ToxicityModel, limit: float = TOXIC_SCORE) -> DataFrame:
+    """The rows of `docs`, with all their columns, whose text scores under `limit`."""
+    return _evidence(docs.select(F.struct("*"), "text"), model).filter(_score(model) < limit).select("key.*")
