@@ -51,7 +51,17 @@ def anchored_spans(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[
     first = np.flatnonzero(change)
     last = np.append(first[1:], len(anchors)) - 1
     first, last = first[whole[first]], last[whole[first]]
-    return first, last + length, anchors[first], hashes.ranges(first, last + length), text[first]
+    return first, last + length, anchors[first], hashes.ranges(first, last + length) >> np.uint64(16), text[first]
+
+
+def _packed(hashes: np.ndarray) -> bytes:
+    """48-bit hashes in six bytes each; together with their anchors they tell spans apart."""
+    return hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def _unpacked(parts: list[bytes]) -> np.ndarray:
+    packed = np.frombuffer(b"".join(parts), np.uint8).reshape(-1, 6)
+    return np.pad(packed, ((0, 0), (0, 2))).reshape(-1).view("<u8")
 
 
 def _grouped(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -86,9 +96,9 @@ def _offer_spans(length: int, exchanges: int):
                 own, count = np.unique(text[sent], return_counts=True)
                 yield pa.record_batch({
                     "exchange": pa.array([int(exchange)]), "anchors": [anchors[sent].astype(np.uint32).tobytes()],
-                    "spans": [spans[sent].tobytes()], "ids": [ids[own].tobytes()], "keys": [keys[own].tobytes()],
+                    "spans": [_packed(spans[sent])], "ids": [ids[own].tobytes()], "keys": [keys[own].tobytes()],
                     "counts": [count.astype(np.uint32).tobytes()],
-                    "sure_keys": [keys[text[sure]].tobytes()], "sure_spans": [spans[sure].tobytes()]})
+                    "sure_keys": [keys[text[sure]].tobytes()], "sure_spans": [_packed(spans[sure])]})
     return offer
 
 
@@ -107,7 +117,7 @@ def _settle_spans(table: pa.Table) -> pa.Table:
         return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
 
     counts = column("counts", np.uint32)
-    anchors, spans = column("anchors", np.uint32), column("spans", np.uint64)
+    anchors, spans = column("anchors", np.uint32), _unpacked(table.column("spans").to_pylist())
     ids, keys = np.repeat(column("ids", np.int64), counts), np.repeat(column("keys", np.int64), counts)
     order, new = _grouped(anchors, spans, ids)
     anchors, spans, ids, keys = anchors[order], spans[order], ids[order], keys[order]
@@ -116,14 +126,14 @@ def _settle_spans(table: pa.Table) -> pa.Table:
     kinds = np.bincount(place, new)[place] if len(place) else np.zeros(0)
     verdict = np.where(ids > earliest, 0, np.where(kinds > HOT_SPANS, 2, np.where(kinds > 1, 1, 3)))
     keys = np.concatenate([keys, column("sure_keys", np.int64)])
-    spans = np.concatenate([spans, column("sure_spans", np.uint64)])
+    spans = np.concatenate([spans, _unpacked(table.column("sure_spans").to_pylist())])
     verdict = np.concatenate([verdict, np.zeros(len(keys) - len(verdict), np.int64)])
     known = verdict < 3
     keys, spans, verdict = keys[known], spans[known], verdict[known]
     order = np.lexsort((verdict, keys))
     owners, groups = _parts(keys[order], order)
     return pa.table({"key": pa.array(owners, pa.int64()),
-                     "found": pa.array([spans[group].tobytes() for group in groups], pa.binary()),
+                     "found": pa.array([_packed(spans[group]) for group in groups], pa.binary()),
                      "verdicts": pa.array([verdict[group].astype(np.uint8).tobytes() for group in groups], pa.binary())})
 
 
@@ -135,7 +145,7 @@ def _cut_pieces(length: int, blocks: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_slices(batches):
             keys, ids = rows.column(0).to_numpy(), rows.column(1).to_numpy()
-            found = [np.frombuffer(b"".join(parts), np.uint64) for parts in rows.column(3).to_pylist()]
+            found = [_unpacked(parts) for parts in rows.column(3).to_pylist()]
             verdicts = np.frombuffer(b"".join(b"".join(parts) for parts in rows.column(4).to_pylist()), np.uint8)
             first, end, anchors, spans, text = anchored_spans(data, offsets, length)
             salt = mix(np.arange(1, len(found) + 1, dtype=np.uint64))  # a span counts for its own text only
@@ -279,19 +289,21 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame
 
     Texts are UTF-8 bytes, NULL is empty, and passages never cross documents. They are judged on the texts as
     given. `kept` is what is left, as bytes (a cut may fall inside a character); `n_spans` counts the maximal
-    removed ranges. `document` holds the row's own columns, whatever their names. Rows of one doc_id remove nothing
-    from each other, and a NULL doc_id comes before all others. An empty table gives no rows.
+    removed ranges. `document` holds the row's other columns, whatever their names, and has_text. Rows of one doc_id
+    remove nothing from each other, and a NULL doc_id comes before all others. An empty table gives no rows.
     """
-    rows = docs.select(F.struct("*").alias("document"), F.coalesce("text", F.lit("")).alias("text"),
-                       F.coalesce(F.col("doc_id").cast("long"), F.lit(-2**63)).alias("id"))
-    texts = rows.select(F.xxhash64("id", "text").alias("key"), F.col("id").alias("doc_id"), "text")
-    total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    others = F.struct(*[docs[name] for name in docs.columns if name != "text"], F.col("text").isNotNull().alias("has_text"))
+    text, doc_id = F.coalesce("text", F.lit("")), F.coalesce(F.col("doc_id").cast("long"), F.lit(-2**63))
+    rows = docs.select(F.xxhash64(doc_id, text).alias("key"), doc_id.alias("doc_id"), text.alias("text"), others.alias("document"))
+    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     exchanges, blocks = 1 + total // EXCHANGE_BYTES, 1 + total // BLOCK_BYTES
-    offered = texts.mapInArrow(_offer_spans(length, exchanges), (
+    offered = rows.select("key", "doc_id", "text").mapInArrow(_offer_spans(length, exchanges), (
         "exchange long, anchors binary, spans binary, ids binary, keys binary, counts binary, sure_keys binary, sure_spans binary"))
     verdicts = (offered.groupBy("exchange").applyInArrow(_settle_spans, "key long, found binary, verdicts binary")
                 .groupBy("key").agg(F.collect_list("found").alias("found"), F.collect_list("verdicts").alias("verdicts")))
-    pieces = texts.join(verdicts, "key").select("key", "doc_id", "text", "found", "verdicts").mapInArrow(_cut_pieces(length, blocks), _PIECES)
+    # Both joins read the same columns of the same rows, so Spark moves the texts once for the two.
+    pieces = rows.join(verdicts, "key").select("key", "doc_id", "text", "found", "verdicts", "document").mapInArrow(
+        _cut_pieces(length, blocks), _PIECES)
     ranges = (pieces.groupBy("block").applyInArrow(_search_block(length), "key long, start long, finish long")
               .groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "finish"))).alias("ranges")))
 
@@ -314,10 +326,8 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame
             yield pa.record_batch([batch.column(0), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), pa.array(kept, pa.binary())],
                                   names=["document", "n_removed", "n_spans", "kept"])
 
-    keyed = rows.select("document", "text", F.xxhash64("id", "text").alias("key"))
-    found = keyed.join(ranges, "key", "left").select("document", "text", "ranges")
-    kind = next(field.dataType for field in rows.schema if field.name == "document").simpleString()
-    return found.mapInArrow(cut, f"document {kind}, n_removed long, n_spans long, kept binary").select(
+    found = rows.join(ranges, "key", "left").select("document", "text", "ranges", "doc_id")
+    return found.mapInArrow(cut, f"document {rows.schema['document'].dataType.simpleString()}, n_removed long, n_spans long, kept binary").select(
         "document", (F.octet_length("kept") + F.col("n_removed")).alias("n_bytes"), "n_removed", "n_spans", "kept")
 
 
@@ -330,7 +340,7 @@ def without_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFram
                                   names=["document", "text"])
 
     found = remove_repeated_passages(docs, length).select("document", "kept")
-    texts = found.mapInArrow(decode, f"document {found.schema[0].dataType.simpleString()}, text string")
-    text = F.when(F.col("document.text").isNotNull(), F.col("text"))
+    texts = found.mapInArrow(decode, f"document {found.schema['document'].dataType.simpleString()}, text string")
+    text = F.when(F.col("document.has_text"), F.col("text"))
     fresh = {"text": text, "n_chars": F.length(text).cast("long")}
-    return texts.select(*[fresh.get(name, F.col("document").getField(name)).alias(name) for name in docs.columns])
+    return texts.select(*[fresh[name] if name in fresh else F.col("document").getField(name) for name in docs.columns]).toDF(*docs.columns)
