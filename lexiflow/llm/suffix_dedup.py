@@ -129,12 +129,7 @@ def _settle_spans(table: pa.Table) -> pa.Table:
     spans = np.concatenate([spans, _unpacked(table.column("sure_spans").to_pylist())])
     verdict = np.concatenate([verdict, np.zeros(len(keys) - len(verdict), np.int64)])
     known = verdict < 3
-    keys, spans, verdict = keys[known], spans[known], verdict[known]
-    order = np.lexsort((verdict, keys))
-    owners, groups = _parts(keys[order], order)
-    return pa.table({"key": pa.array(owners, pa.int64()),
-                     "found": pa.array([_packed(spans[group]) for group in groups], pa.binary()),
-                     "verdicts": pa.array([verdict[group].astype(np.uint8).tobytes() for group in groups], pa.binary())})
+    return pa.table({"key": keys[known], "span": spans[known].view(np.int64), "verdict": verdict[known]})
 
 
 _PIECES = "block long, key long, doc_id long, start long, finish long, piece binary"
@@ -145,11 +140,11 @@ def _cut_pieces(length: int, blocks: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_slices(batches):
             keys, ids = rows.column(0).to_numpy(), rows.column(1).to_numpy()
-            found = [_unpacked(parts) for parts in rows.column(3).to_pylist()]
-            verdicts = np.frombuffer(b"".join(b"".join(parts) for parts in rows.column(4).to_pylist()), np.uint8)
+            sizes, found = rows.column(3).value_lengths().to_numpy(), rows.column(3).flatten()
+            asked, verdicts = (found.field(n).to_numpy() for n in range(2))
             first, end, anchors, spans, text = anchored_spans(data, offsets, length)
-            salt = mix(np.arange(1, len(found) + 1, dtype=np.uint64))  # a span counts for its own text only
-            asked = np.concatenate(found) + np.repeat(salt, [len(part) for part in found])
+            salt = mix(np.arange(1, len(sizes) + 1, dtype=np.uint64))  # a span counts for its own text only
+            asked = asked.view(np.uint64) + np.repeat(salt, sizes)
             order = np.argsort(asked, kind="stable")
             asked, verdicts = asked[order], verdicts[order]
             own = spans + salt[text]
@@ -299,10 +294,10 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame
     exchanges, blocks = 1 + total // EXCHANGE_BYTES, 1 + total // BLOCK_BYTES
     offered = rows.select("key", "doc_id", "text").mapInArrow(_offer_spans(length, exchanges), (
         "exchange long, anchors binary, spans binary, ids binary, keys binary, counts binary, sure_keys binary, sure_spans binary"))
-    verdicts = (offered.groupBy("exchange").applyInArrow(_settle_spans, "key long, found binary, verdicts binary")
-                .groupBy("key").agg(F.collect_list("found").alias("found"), F.collect_list("verdicts").alias("verdicts")))
+    verdicts = (offered.groupBy("exchange").applyInArrow(_settle_spans, "key long, span long, verdict long")
+                .groupBy("key").agg(F.collect_list(F.struct("span", "verdict")).alias("found")))
     # Both joins read the same columns of the same rows, so Spark moves the texts once for the two.
-    pieces = rows.join(verdicts, "key").select("key", "doc_id", "text", "found", "verdicts", "document").mapInArrow(
+    pieces = rows.join(verdicts, "key").select("key", "doc_id", "text", "found", "document").mapInArrow(
         _cut_pieces(length, blocks), _PIECES)
     ranges = (pieces.groupBy("block").applyInArrow(_search_block(length), "key long, start long, finish long")
               .groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "finish"))).alias("ranges")))
