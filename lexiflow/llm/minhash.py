@@ -22,6 +22,7 @@ from lexiflow.session import materialize
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 BANDS, BAND_ROWS = 28, 4  # a pair at 0.75 shares a band with a chance of 1 - 2e-5
+FRUITFUL_SHARE = 0.1
 COORDINATES = BANDS * BAND_ROWS
 
 
@@ -95,9 +96,8 @@ def _full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return found.mapInArrow(collect, "doc_id long, shingles array<long>").dropDuplicates(["doc_id"])
 
 
-def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+def _verified(sets: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs (one, other) whose whole sets are similar enough."""
-    sets = materialize(_full_sets(docs, pairs.select(F.explode(F.array("one", "other")).alias("doc_id")).distinct()))
     first = sets.select(F.col("doc_id").alias("one"), F.col("shingles").alias("a"))
     second = sets.select(F.col("doc_id").alias("other"), F.col("shingles").alias("b"))
     shared = F.size(F.array_intersect("a", "b"))
@@ -105,13 +105,46 @@ def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     return materialize(pairs.join(first, "one").join(second, "other").filter(similar).select("one", "other"))
 
 
+def _still_apart(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Members (band, doc_id, component) of the bands whose documents are not all in one component yet."""
+    labels = connected_components(links, "one", "other").withColumnRenamed("node", "doc_id")
+    known = members.select("band", "doc_id").join(labels, "doc_id", "left").select(
+        "band", "doc_id", F.coalesce("component_id", "doc_id").alias("component"))
+    split = known.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    return materialize(known.join(split.select("band"), "band", "left_semi"))
+
+
+def _linked(sets: DataFrame, members: DataFrame) -> DataFrame:
+    """Links (one, other) that join all members of a band (band, doc_id) that chains of links can join.
+
+    In each turn every band has one document as its centre, and each document is compared with one centre of
+    its bands that it is not joined with yet: no more pairs than documents, however large a group of copies is. When
+    hardly any pair of a turn is a link, the documents still apart in their bands are compared with all the others.
+    """
+    links = sets.sparkSession.createDataFrame([], "one long, other long")
+    apart, turn, fruitful = members.withColumn("component", F.col("doc_id")), 0, True
+    while fruitful:
+        order = F.xxhash64("doc_id", F.lit(turn)) if turn else F.col("doc_id")
+        centres = apart.groupBy("band").agg(F.min(F.struct(order.alias("order"), "doc_id", "component")).alias("centre"))
+        pairs = materialize(apart.join(centres, "band").filter("component != centre.component").groupBy("doc_id").agg(
+            F.min("centre").alias("centre")).select(F.col("centre.doc_id").alias("one"), F.col("doc_id").alias("other")))
+        found = _verified(sets, pairs)
+        fruitful, turn = found.count() > FRUITFUL_SHARE * pairs.count(), turn + 1
+        links = links.union(found)
+        apart = _still_apart(apart, links)
+        if apart.isEmpty():
+            return links
+    rest = apart.alias("a").join(apart.alias("b"), "band").filter("a.doc_id < b.doc_id and a.component != b.component").select(
+        F.col("a.doc_id").alias("one"), F.col("b.doc_id").alias("other")).distinct()
+    return links.union(_verified(sets, rest))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Group (doc_id, text) by chains of links: doc_id, n_shingles, component_id, kept.
 
-    Two documents are linked if their sets of five-word shingles have a Jaccard similarity of 0.75 or more. Each
-    document shares bands with candidates. Documents with equal sets stand behind their least doc_id, and pairs
-    already joined by a chain need no further check. So each document is first compared with the least it shares a
-    band with, then members of a band that are still apart with its least one, then all that are still apart.
+    Two documents are linked if their sets of five-word shingles have a Jaccard similarity of 0.75 or more. Documents
+    that share a band are candidates, and links are checked on the whole sets. Documents with equal sets stand behind
+    their least doc_id, and pairs already joined by a chain need no further check.
 
     NULL, empty and blank texts have no shingles and are linked with nothing. Rows of one doc_id count as one
     document, with one of their texts deciding on links; each gets a row. A NULL doc_id is linked with nothing. An
@@ -121,20 +154,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     classes = sketched.filter("set_hash is not null and doc_id is not null").groupBy("set_hash", "n_shingles").agg(F.min("doc_id").alias("stands_for"))
     leaders = sketched.join(classes.select(F.col("stands_for").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     bands = leaders.select("doc_id", F.explode("bands").alias("band"))
-    crowded = bands.groupBy("band").agg(F.min("doc_id").alias("least"), F.count("*").alias("n")).filter("n > 1")
-    members = materialize(bands.join(crowded, "band").select("band", "doc_id", "least"))
-
-    nearest = members.filter("doc_id > least").groupBy("doc_id").agg(F.min("least").alias("one")).select("one", F.col("doc_id").alias("other"))
-    links = _verified(docs, materialize(nearest))
-    apart = _still_apart(members, links)
-    stars = apart.filter("component != first_component").select(F.col("least").alias("one"), F.col("doc_id").alias("other"))
-    links = materialize(links.union(_verified(docs, materialize(stars.distinct().join(nearest, ["one", "other"], "left_anti")))))
-    apart = _still_apart(members, links).filter("doc_id != least")
-    pairs = apart.alias("a").join(apart.alias("b"), "band").filter("a.doc_id < b.doc_id and a.component != b.component").select(
-        F.col("a.doc_id").alias("one"), F.col("b.doc_id").alias("other")).distinct()
-    links = links.union(_verified(docs, materialize(pairs)))
+    crowded = bands.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
+    members = materialize(bands.join(crowded, "band").select("band", "doc_id"))
+    sets = materialize(_full_sets(docs, members.select("doc_id").distinct()))
 
-    labels = connected_components(links, "one", "other")
+    labels = connected_components(_linked(sets, members), "one", "other")
     of_class = classes.join(labels.withColumnRenamed("node", "stands_for"), "stands_for", "left").select(
         "set_hash", "n_shingles", F.coalesce("component_id", "stands_for").alias("component_id"))
     component = F.coalesce("component_id", "doc_id")
@@ -142,17 +166,6 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         "doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
 
 
-def _still_apart(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Members of the bands whose documents are not all in one component yet: band, doc_id, component, least and
-    first_component (the component of the band's least document)."""
-    labels = connected_components(links, "one", "other")
-    known = members.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
-        "component", F.coalesce("component_id", "doc_id")).drop("component_id")
-    split = known.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                      F.min(F.struct("doc_id", "component")).alias("first")).filter("low < high")
-    return materialize(known.join(split, "band").select("band", "doc_id", "least", "component", F.col("first.component").alias("first_component")))
-
-
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of `docs`, with all their columns, but for documents that stand behind another of their group."""
     behind = materialize(near_duplicates(docs).filter("not kept").select("doc_id").distinct())
