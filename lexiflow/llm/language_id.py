@@ -111,9 +111,13 @@ def train_language_model(texts: list[str], labels: list[str], epochs: int = 12,
 
 
 def training_sample(docs: DataFrame, usable: Column, texts: int = SAMPLE_TEXTS) -> tuple[list[str], list[str]]:
-    """Texts and languages of at most `texts` usable labelled documents, drawn by a hash of their text."""
-    rows = (docs.filter(usable & F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
-            .select("text", "lang").orderBy(F.xxhash64("text", "lang")).limit(texts).collect())
+    """Different texts of usable labelled documents with their languages: `texts` at most, those of least hash."""
+    labelled = docs.filter(usable & F.col("lang").isNotNull() & F.col("text").rlike(LETTER)).select(
+        "text", "lang", F.xxhash64("text", "lang").alias("order"))
+    last = labelled.select("order").distinct().orderBy("order").limit(texts).agg(F.max("order")).first()[0]
+    if last is None:
+        return [], []
+    rows = labelled.filter(F.col("order") <= last).dropDuplicates(["order"]).orderBy("order").collect()
     return [row.text for row in rows], [row.lang for row in rows]
 
 
