@@ -42,8 +42,7 @@ def read_category_names(spark: SparkSession, root: str, out_dir: str | None = No
     """
     lines = category_lines(spark, root)
     cats = category_table(lines)
-    if out_dir is not None:
-        cats.write.mode("overwrite").parquet(f"{out_dir}/categories")
+    cats.write.mode("overwrite").parquet(f"{out_dir or scratch_path(spark, 'category-names')}/categories")
     named = lines.withColumn("name", fold_to_alphabet(F.col("raw"), CLASSIFIER_ALPHABET))
     return named.join(F.broadcast(cats), "category").select("category", "line_no", "raw", "name", "category_id")
 
@@ -112,40 +111,55 @@ def name_classifier_stages():
 def fit_name_classifier(spark: SparkSession, root: str, seed: int = 42, out_dir: str | None = None):
     """Fit on all but a seeded hold-out of 500 lines; save the model and its category list.
 
-    Returns (held-out lines, the reloaded model, categories, saved path). When the hold-out takes every line
-    there is nothing to fit: the model is None and none is saved.
+    Returns (held-out lines, the reloaded model, classes, saved path). The model numbers only the categories it
+    was fitted on; `classes` has the category of each position. When the hold-out takes every line there is
+    nothing to fit: the model is None and none is saved.
     """
     out_dir = out_dir or scratch_path(spark, "name-classifier")
     names = read_category_names(spark, root, out_dir).filter(F.col("name") != "")
     split = random_holdout(names, ["category", "line_no"], HOLDOUT_SIZE, seed)
     data = split.withColumn("label", F.col("category_id").cast("double")).cache()
-    cats = spark.read.parquet(f"{out_dir}/categories")
     held = data.filter(F.col("split") == "valid")
     train = data.filter(F.col("split") == "train")
     if train.limit(1).count() == 0:
-        return held, None, cats, out_dir
+        return held, None, None, out_dir
+    fitted = train.select("category", "category_id").distinct()
+    fitted.select("category", (F.row_number().over(Window.orderBy("category_id")) - 1).cast("int").alias("position")).write.mode(
+        "overwrite").parquet(f"{out_dir}/classes")
     Pipeline(stages=name_classifier_stages()).fit(train).write().overwrite().save(f"{out_dir}/model")
-    return held, PipelineModel.load(f"{out_dir}/model"), cats, out_dir
+    return held, PipelineModel.load(f"{out_dir}/model"), spark.read.parquet(f"{out_dir}/classes"), out_dir
 
 
-def name_classifier_fit_eval(spark: SparkSession, root: str) -> DataFrame:
-    """Held-out lines with the predicted category and its probability (NULL when no line was left to fit)."""
+def classify_names(held: DataFrame, model: PipelineModel | None, classes: DataFrame | None) -> DataFrame:
+    """category, line_no, name, predicted, score (its probability), true_score (that of the line's own category, 0
+    if the model never saw it); NULL when there is no model."""
     from pyspark.ml.functions import vector_to_array
 
-    held, model, cats, _ = fit_name_classifier(spark, root)
+    columns = ["category", "line_no", "name"]
     if model is None:
-        return held.select("category", "line_no", "name", F.lit(None).cast("string").alias("predicted"),
-                           F.lit(None).cast("double").alias("score"))
+        return held.select(*columns, F.lit(None).cast("string").alias("predicted"), F.lit(None).cast("double").alias("score"),
+                           F.lit(None).cast("double").alias("true_score"))
     probs = vector_to_array("probability")
-    scored = model.transform(held).select(
-        "category", "line_no", "name", F.array_max(probs).alias("score"),
-        (F.array_position(probs, F.array_max(probs)) - 1).cast("int").alias("_pid"))
-    pred = cats.select(F.col("category_id").alias("_pid"), F.col("category").alias("predicted"))
-    return scored.join(F.broadcast(pred), "_pid").select("category", "line_no", "name", "predicted", "score")
+    scored = model.transform(held).select(*columns, probs.alias("_probs"))
+    named = scored.join(F.broadcast(classes.select("category", F.col("position").alias("_own"))), "category", "left")
+    best = F.array_max("_probs")
+    ranked = named.select(*columns, best.alias("score"), (F.array_position("_probs", best) - 1).cast("int").alias("position"),
+                          F.coalesce(F.get("_probs", F.col("_own")), F.lit(0.0)).alias("true_score"))
+    return ranked.join(F.broadcast(classes.withColumnRenamed("category", "predicted")), "position").select(
+        *columns, "predicted", "score", "true_score")
+
+
+def name_classifier_fit_eval(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out lines with the predicted category and its probability (NULL when no line was left to fit)."""
+    held, model, classes, _ = fit_name_classifier(spark, root)
+    return classify_names(held, model, classes).drop("true_score")
 
 
 def name_classifier_report(spark: SparkSession, root: str) -> DataFrame:
-    """n, accuracy, majority_share of the name classifier on its 500 held-out names: one row."""
+    """n, accuracy, majority_share and mean_log_loss of the name classifier on its 500 held-out names: one row."""
     from lexiflow.operators.metrics import held_out_accuracy
 
-    return held_out_accuracy(name_classifier_fit_eval(spark, root), "category", "predicted")
+    held, model, classes, _ = fit_name_classifier(spark, root)
+    scored = classify_names(held, model, classes).persist()
+    loss = scored.agg(F.avg(-F.log(F.greatest("true_score", F.lit(1e-15)))).alias("mean_log_loss"))
+    return held_out_accuracy(scored, "category", "predicted").join(F.broadcast(loss))  # one row each

@@ -14,7 +14,7 @@ from lexiflow.operators.sizing import broadcast_if_small
 from lexiflow.plans.feature_jobs import folded_reviews
 from lexiflow.plans.model_jobs import write_scores
 from lexiflow.session import materialize, scratch_path
-from lexiflow.sources.tables import read_table, unique_reviews
+from lexiflow.sources.tables import clean_labelled_reviews, read_table, unique_reviews
 from lexiflow.sources.vectors import parse_vector_lines, skipped_line_counts
 
 CRAWL_FILE = "crawl-32d.vec"
@@ -86,8 +86,8 @@ def sentence_tokens(df: DataFrame, text: str = "review") -> DataFrame:
 
 
 def sentence_vectors(spark: SparkSession, root: str) -> DataFrame:
-    """review_id, vec: the L2-normalised sum of the word vectors of each review's kept tokens."""
-    reviews = sentence_tokens(unique_reviews(read_table(spark, root, "reviews")).select("review_id", "review"))
+    """review_id, vec: the L2-normalised sum of the word vectors of each labelled review's kept tokens."""
+    reviews = sentence_tokens(clean_labelled_reviews(read_table(spark, root, "reviews")).select("review_id", "review"))
     return E.sentence_vectors(reviews, "review_id", "kept", crawl_vectors(spark, root), DIM).select("review_id", "vec")
 
 

@@ -19,14 +19,14 @@ from lexiflow.functions.text import PUNCT_TOKEN_PATTERN, sentiment_label, tokeni
 from lexiflow.operators import features as FT
 from lexiflow.session import scratch_path
 from lexiflow.sources.tables import clean_labelled_reviews, read_table, unique_reviews
-from lexiflow.streaming.sinks import batch_writer, file_stream, latest_per_key, read_versioned, run_available
+from lexiflow.streaming.sinks import batch_writer, latest_per_key, read_versioned, run_available, table_stream
 
 REVIEW_COLUMNS = ["review_id", "movie_id", "user_id", "review", "label", "rating", "posted_at", "ingested_at"]
 
 
 def review_stream(spark: SparkSession, root: str) -> DataFrame:
     schema = read_table(spark, root, "reviews").schema
-    return file_stream(spark, root, schema, "reviews.parquet")
+    return table_stream(spark, root, schema, "reviews")
 
 
 def review_ingest_upsert(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -165,7 +165,7 @@ def streaming_training_monitor(spark: SparkSession, root: str, out_dir: str | No
     accuracy, and the epoch at which non-improving epochs (never reset) first exceed the patience."""
     out_dir = out_dir or scratch_path(spark, "training-monitor")
     schema = read_table(spark, root, "fit_history").schema
-    stream = file_stream(spark, root, schema, "fit_history.parquet")
+    stream = table_stream(spark, root, schema, "fit_history")
     rows = stream.filter((F.col("metric") == "valid_acc") & F.col("value").isNotNull() & ~F.isnan("value"))
     out = rows.select("run_id", "epoch", "logged_at", "value").groupBy("run_id").applyInPandasWithState(
         _monitor(patience), MONITOR_OUTPUT, MONITOR_STATE, "update", GroupStateTimeout.NoTimeout)

@@ -48,9 +48,8 @@ def latest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
-def file_stream(spark: SparkSession, folder: str, schema, file_glob: str = "*.parquet",
-                max_files_per_trigger: int = 1) -> DataFrame:
-    """A Parquet file stream over the files of `folder` matching `file_glob`, one file per micro-batch by
-    default; files added later are picked up by the next micro-batch."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-            .option("pathGlobFilter", file_glob).parquet(folder))
+def table_stream(spark: SparkSession, folder: str, schema, table: str) -> DataFrame:
+    """The Parquet table `table` under `folder` as a stream of its files, be it one file or a folder of part files;
+    files added to it later are picked up by the next micro-batch."""
+    # A pattern that only the table itself matches makes Spark list both kinds alike.
+    return spark.readStream.schema(schema).parquet(f"{folder.rstrip('/')}/{table}.parque[t]")

@@ -78,3 +78,28 @@ def test_holdout_is_exactly_500(spark, sf001):
     out = J.holdout_split(spark, sf001)
     assert out.filter("split = 'valid'").count() == 500
     assert out.count() == J.read_category_names(spark, sf001).count()
+
+
+def test_classifier_names_categories_when_one_was_never_fitted(spark):
+    from pyspark.ml import Pipeline
+    from pyspark.sql import functions as F
+
+    from lexiflow.plans.name_jobs import classify_names, name_classifier_stages
+
+    rows = [("A", 0, "aaaa"), ("A", 0, "aaab"), ("C", 2, "cccc"), ("C", 2, "cccd")]
+    train = spark.createDataFrame([(c, i, n, name) for n, (c, i, name) in enumerate(rows)], "category string, category_id int, line_no int, name string")
+    model = Pipeline(stages=name_classifier_stages()).fit(train.withColumn("label", F.col("category_id").cast("double")))
+    classes = spark.createDataFrame([("A", 0), ("C", 1)], "category string, position int")
+    held = spark.createDataFrame([("C", 9, "cccc"), ("B", 8, "aaaa")], "category string, line_no int, name string")
+    got = {row.category: row for row in classify_names(held, model, classes).collect()}
+    assert got["C"].predicted == "C" and got["C"].true_score == got["C"].score > 0.5
+    assert got["B"].predicted == "A" and got["B"].true_score == 0.0
+
+
+def test_category_list_is_saved_with_the_names(spark, sf0001):
+    from lexiflow.plans.name_jobs import read_category_names
+    from lexiflow.session import scratch_path
+
+    folder = scratch_path(spark, "names")
+    named = {(row.category, row.category_id) for row in read_category_names(spark, sf0001, folder).collect()}
+    assert named == {tuple(row) for row in spark.read.parquet(f"{folder}/categories").collect()}

@@ -39,3 +39,10 @@ def test_scoring_equals_batch_and_survives_restart(spark, sf0001):
     assert streamed == batch
     scores = spark.read.parquet(f"{out_dir}/scores")
     assert scores.count() == scores.select("review_id").distinct().count()
+
+
+def test_folder_table_streams_like_a_single_file(spark, odd):
+    folder = scratch_path(spark, "folder-table")
+    read_table(spark, odd, "reviews").repartition(5).write.parquet(f"{folder}/reviews.parquet")
+    for job, sql in CASES:
+        assert_matches_sql(job(spark, folder), sql, odd)

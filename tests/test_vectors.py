@@ -54,7 +54,8 @@ def test_pooling_masks_padding(spark):
 
 
 def test_sentence_vectors_match_numpy_over_whole_table(spark, sf0001):
-    reviews = V.sentence_tokens(unique_reviews(read_table(spark, sf0001, "reviews")).select("review_id", "review"))
+    labelled = unique_reviews(read_table(spark, sf0001, "reviews")).filter("lower(trim(sentiment)) in ('positive', 'negative', 'pos', 'neg')")
+    reviews = V.sentence_tokens(labelled.select("review_id", "review"))
     table = {r["token"]: np.array(r["vector"]) for r in V.crawl_vectors(spark, sf0001).collect()}
     got = {r["review_id"]: r["vec"] for r in V.sentence_vectors(spark, sf0001).collect()}
     kept = {r["review_id"]: r["kept"] for r in reviews.select("review_id", "kept").collect()}
