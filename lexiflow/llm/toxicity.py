@@ -250,7 +250,7 @@ def _evidence(rows: DataFrame, model: ToxicityModel) -> DataFrame:
                 terms, text = terms[close], text[close]
                 at = np.minimum(np.searchsorted(model.terms, terms), len(model.terms) - 1)
                 hit = np.flatnonzero(model.terms[at] == terms)
-                sums = np.bincount(text[hit], model.weights[at[hit]], rows.num_rows)
+                sums = np.bincount(text[hit], model.weights[at[hit]], rows.num_rows).astype(float)
             yield pa.record_batch([rows.column(0), pa.array(sums)], names=["key", "evidence"])
 
     return rows.mapInArrow(weigh, f"key {key_type}, evidence double")
