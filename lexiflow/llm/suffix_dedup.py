@@ -110,7 +110,7 @@ def _parts(sorted_keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, lis
     return sorted_keys[begins], np.split(values, begins[1:])
 
 
-def _settle_spans(table: pa.Table) -> pa.Table:
+def _settle(table: pa.Table, hot_spans: int) -> pa.Table:
     """Step 1 where hashes meet: for each text key the spans to remove, and those whose text has to be looked at
     (`open`, or `hot` if their anchor has very many)."""
     def column(name: str, kind: type) -> np.ndarray:
@@ -124,7 +124,7 @@ def _settle_spans(table: pa.Table) -> pa.Table:
     earliest = ids[np.flatnonzero(new)][np.cumsum(new) - 1] if len(ids) else ids
     place = np.cumsum(np.append(True, anchors[1:] != anchors[:-1])[:len(anchors)]) - 1
     kinds = np.bincount(place, new)[place] if len(place) else np.zeros(0)
-    verdict = np.where(ids > earliest, 0, np.where(kinds > HOT_SPANS, 2, np.where(kinds > 1, 1, 3)))
+    verdict = np.where(ids > earliest, 0, np.where(kinds > hot_spans, 2, np.where(kinds > 1, 1, 3)))
     keys = np.concatenate([keys, column("sure_keys", np.int64)])
     spans = np.concatenate([spans, _unpacked(table.column("sure_spans").to_pylist())])
     verdict = np.concatenate([verdict, np.zeros(len(keys) - len(verdict), np.int64)])
@@ -278,14 +278,15 @@ def _search_block(length: int):
     return search
 
 
-def remove_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, hot_spans: int = HOT_SPANS) -> DataFrame:
     """Cut from each text of (doc_id, text) every byte of a `length`-byte passage that a document with a smaller
     doc_id holds too: document, n_bytes, n_removed, n_spans, kept.
 
     Texts are UTF-8 bytes, NULL is empty, and passages never cross documents. They are judged on the texts as
     given. `kept` is what is left, as bytes (a cut may fall inside a character); `n_spans` counts the maximal
     removed ranges. `document` holds the row's other columns, whatever their names, and has_text. Rows of one doc_id
-    remove nothing from each other, and a NULL doc_id comes before all others. An empty table gives no rows.
+    remove nothing from each other, and a NULL doc_id comes before all others. An empty table gives no rows. Anchors
+    with more than `hot_spans` different texts are spread over the blocks passage by passage, with the same result.
     """
     others = F.struct(*[docs[name] for name in docs.columns if name != "text"], F.col("text").isNotNull().alias("has_text"))
     text, doc_id = F.coalesce("text", F.lit("")), F.coalesce(F.col("doc_id").cast("long"), F.lit(-2**63))
@@ -294,7 +295,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame
     exchanges, blocks = 1 + total // EXCHANGE_BYTES, 1 + total // BLOCK_BYTES
     offered = rows.select("key", "doc_id", "text").mapInArrow(_offer_spans(length, exchanges), (
         "exchange long, anchors binary, spans binary, ids binary, keys binary, counts binary, sure_keys binary, sure_spans binary"))
-    verdicts = (offered.groupBy("exchange").applyInArrow(_settle_spans, "key long, span long, verdict long")
+    verdicts = (offered.groupBy("exchange").applyInArrow(lambda table: _settle(table, hot_spans), "key long, span long, verdict long")
                 .groupBy("key").agg(F.collect_list(F.struct("span", "verdict")).alias("found")))
     # Both joins read the same columns of the same rows, so Spark moves the texts once for the two.
     pieces = rows.join(verdicts, "key").select("key", "doc_id", "text", "found", "document").mapInArrow(
