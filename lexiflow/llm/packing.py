@@ -23,7 +23,7 @@ PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, se
           "loss_tokens long")
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 POOL = 512
-KNOWN_CHUNKS = 400_000
+KNOWN_CHUNKS = 200_000
 
 # A byte that can follow a space which begins a token: printable ASCII, or the first byte of a character in a
 # range without white space.

@@ -25,8 +25,8 @@ from lexiflow.llm.text_arrays import RangeHashes, mix, text_slices
 
 LENGTH = 50
 ANCHOR_BYTES = 20
-EXCHANGE_BYTES = 50_000_000  # text whose hashes meet in one task
-BLOCK_BYTES = 6_000_000  # text for each block; about a fifth of it is looked at
+EXCHANGE_BYTES = 25_000_000  # text whose hashes meet in one task
+BLOCK_BYTES = 4_000_000  # text for each block; about a fifth of it is looked at
 HOT_SPANS = 2_000  # different texts around one anchor, from which on they meet passage by passage
 _END = 0xFF  # in no UTF-8 text
 

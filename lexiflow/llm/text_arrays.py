@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 
 # Byte classes: what separates words is ASCII white space; ASCII capitals fold to small letters.
 NOT_SPACE = np.ones(256, bool)
@@ -30,7 +30,7 @@ _powers: tuple[np.ndarray, np.ndarray] = (np.ones(1, np.uint64), np.ones(1, np.u
 
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
                 max_bytes: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Rows in slices of about `max_bytes` of UTF-8 text (one longer text is a slice of its own).
+    """Rows in slices of about `max_bytes` of UTF-8 text (small ones keep arrays in cache and workers small) (one longer text is a slice of its own).
 
     Yields the rows, their bytes back to back, and the n + 1 offsets of the texts in them. NULL reads as empty.
     """
