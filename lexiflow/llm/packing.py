@@ -184,7 +184,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, prompt: str | None = No
             ids, at = encoder.encode(data, offsets)
             before = None
             if prompt is not None:
-                _, prompt_data, prompt_offsets = next(text_slices([rows], "prompt", 1 << 62))
+                _, prompt_data, prompt_offsets = next(text_slices([rows], "prompt", 1 << 62))  # at most 256 rows
                 before = encoder.encode(prompt_data, prompt_offsets)
             for n, doc_id in enumerate(rows.column(0).to_pylist()):
                 lead = before[0][before[1][n]:before[1][n + 1]] if before else ids[:0]

@@ -25,7 +25,7 @@ from lexiflow.llm.text_arrays import RangeHashes, mix, text_slices
 
 LENGTH = 50
 ANCHOR_BYTES = 20
-EXCHANGE_BYTES = 25_000_000  # text whose hashes meet in one task
+EXCHANGE_BYTES = 15_000_000  # text whose hashes meet in one task
 BLOCK_BYTES = 4_000_000  # text for each block; about a fifth of it is looked at
 HOT_SPANS = 2_000  # different texts around one anchor, from which on they meet passage by passage
 _END = 0xFF  # in no UTF-8 text
@@ -278,16 +278,8 @@ def _search_block(length: int):
     return search
 
 
-def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, hot_spans: int = HOT_SPANS) -> DataFrame:
-    """Cut from each text of (doc_id, text) every byte of a `length`-byte passage that a document with a smaller
-    doc_id holds too: document, n_bytes, n_removed, n_spans, kept.
-
-    Texts are UTF-8 bytes, NULL is empty, and passages never cross documents. They are judged on the texts as
-    given. `kept` is what is left, as bytes (a cut may fall inside a character); `n_spans` counts the maximal
-    removed ranges. `document` holds the row's other columns, whatever their names, and has_text. Rows of one doc_id
-    remove nothing from each other, and a NULL doc_id comes before all others. An empty table gives no rows. Anchors
-    with more than `hot_spans` different texts are spread over the blocks passage by passage, with the same result.
-    """
+def _cut_texts(docs: DataFrame, length: int, hot_spans: int, as_text: bool) -> DataFrame:
+    """document, n_removed, n_spans and what is left: bytes, or text without the characters that a cut went through."""
     others = F.struct(*[docs[name] for name in docs.columns if name != "text"], F.col("text").isNotNull().alias("has_text"))
     text, doc_id = F.coalesce("text", F.lit("")), F.coalesce(F.col("doc_id").cast("long"), F.lit(-2**63))
     rows = docs.select(F.xxhash64(doc_id, text).alias("key"), doc_id.alias("doc_id"), text.alias("text"), others.alias("document"))
@@ -304,7 +296,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, hot_spans: i
               .groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "finish"))).alias("ranges")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (batch.slice(first, 256) for batch in batches for first in range(0, batch.num_rows, 256)):
             kept, removed, spans = [], [], []
             for text, found in zip(batch.column(1).cast(pa.binary()).to_pylist(), batch.column(2).to_pylist(), strict=True):
                 parts, done, count, lost = [], 0, 0, 0
@@ -319,24 +311,32 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, hot_spans: i
                 kept.append(b"".join(parts))
                 removed.append(lost)
                 spans.append(count)
-            yield pa.record_batch([batch.column(0), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), pa.array(kept, pa.binary())],
+            yield pa.record_batch([batch.column(0), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()),
+                                   pa.array([text.decode(errors="ignore") for text in kept], pa.string()) if as_text else pa.array(kept, pa.binary())],
                                   names=["document", "n_removed", "n_spans", "kept"])
 
     found = rows.join(ranges, "key", "left").select("document", "text", "ranges", "doc_id")
-    return found.mapInArrow(cut, f"document {rows.schema['document'].dataType.simpleString()}, n_removed long, n_spans long, kept binary").select(
+    return found.mapInArrow(cut, f"document {rows.schema['document'].dataType.simpleString()}, n_removed long, n_spans long, kept {'string' if as_text else 'binary'}")
+
+
+def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, hot_spans: int = HOT_SPANS) -> DataFrame:
+    """Cut from each text of (doc_id, text) every byte of a `length`-byte passage that a document with a smaller
+    doc_id holds too: document, n_bytes, n_removed, n_spans, kept.
+
+    Texts are UTF-8 bytes, NULL is empty, and passages never cross documents. They are judged on the texts as
+    given. `kept` is what is left, as bytes (a cut may fall inside a character); `n_spans` counts the maximal
+    removed ranges. `document` holds the row's other columns, whatever their names, and has_text. Rows of one doc_id
+    remove nothing from each other, and a NULL doc_id comes before all others. An empty table gives no rows. Anchors
+    with more than `hot_spans` different texts are spread over the blocks passage by passage, with the same result.
+    """
+    return _cut_texts(docs, length, hot_spans, as_text=False).select(
         "document", (F.octet_length("kept") + F.col("n_removed")).alias("n_bytes"), "n_removed", "n_spans", "kept")
 
 
 def without_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """The rows of `docs` with what is left of their texts; characters that a cut went through are dropped.
     n_chars, if there is such a column, follows the text, and NULL texts stay NULL."""
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch([batch.column(0), pa.array([text.decode(errors="ignore") for text in batch.column(1).to_pylist()], pa.string())],
-                                  names=["document", "text"])
-
-    found = remove_repeated_passages(docs, length).select("document", "kept")
-    texts = found.mapInArrow(decode, f"document {found.schema['document'].dataType.simpleString()}, text string")
-    text = F.when(F.col("document.has_text"), F.col("text"))
+    text = F.when(F.col("document.has_text"), F.col("kept"))
     fresh = {"text": text, "n_chars": F.length(text).cast("long")}
-    return texts.select(*[fresh[name] if name in fresh else F.col("document").getField(name) for name in docs.columns]).toDF(*docs.columns)
+    return _cut_texts(docs, length, HOT_SPANS, as_text=True).select(
+        *[fresh[name] if name in fresh else F.col("document").getField(name) for name in docs.columns]).toDF(*docs.columns)

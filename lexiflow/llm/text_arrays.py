@@ -30,13 +30,12 @@ _powers: tuple[np.ndarray, np.ndarray] = (np.ones(1, np.uint64), np.ones(1, np.u
 
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
                 max_bytes: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Rows in slices of about `max_bytes` of UTF-8 text (small ones keep arrays in cache and workers small) (one longer text is a slice of its own).
+    """Rows in slices of about `max_bytes` of UTF-8 text (one longer text is a slice of its own).
 
     Yields the rows, their bytes back to back, and the n + 1 offsets of the texts in them. NULL reads as empty.
     """
-    for batch in batches:
-        if not batch.num_rows:
-            continue
+    few = (batch.slice(first, 256) for batch in batches for first in range(0, batch.num_rows, 256))
+    for batch in few:  # what is copied below stays small, however large the batches are
         texts = pc.fill_null(batch.column(batch.schema.get_field_index(column)), "").cast(pa.large_string())
         _, where, what = texts.buffers()
         offsets = np.frombuffer(where, np.int64)[texts.offset:texts.offset + len(texts) + 1]
@@ -47,6 +46,7 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
             yield (batch.slice(first, last - first), data[offsets[first]:offsets[last]],
                    offsets[first:last + 1] - offsets[first])
             first = last
+    pa.default_memory_pool().release_unused()
 
 
 def word_bounds(data: np.ndarray, offsets: np.ndarray, kind: np.ndarray = NOT_SPACE
