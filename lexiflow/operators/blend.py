@@ -130,11 +130,8 @@ def complete_rows(matrix: DataFrame, models: Sequence[str] = BASE_MODELS) -> Dat
     return matrix.filter(cond & F.col("label").isNotNull() & F.col("kfold").isNotNull())
 
 
-def least_squares_by_fold(matrix: DataFrame, models: Sequence[str] = BASE_MODELS) -> dict[int, np.ndarray]:
-    """Per fold f: OLS coefficients [intercept, slopes...] of label on the model scores over rows with kfold != f.
-
-    One aggregate collects X'X and X'y per fold; the training statistics of fold f are the totals minus fold f's.
-    """
+def fold_moments(matrix: DataFrame, models: Sequence[str] = BASE_MODELS) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """Per fold X'X and X'y of an intercept and the model scores against the label, from one aggregate."""
     models = list(models)
     rows = complete_rows(matrix, models)
     xs = [F.lit(1.0)] + [F.col(m) for m in models]
@@ -155,14 +152,22 @@ def least_squares_by_fold(matrix: DataFrame, models: Sequence[str] = BASE_MODELS
             xy[i] = r[f"xy_{i}"]
         return xx, xy
 
-    per = {f: mats(r) for f, r in stats.items()}
-    total_xx = sum(v[0] for v in per.values())
-    total_xy = sum(v[1] for v in per.values())
-    out = {}
-    for f, (xx, xy) in per.items():
-        a, b = total_xx - xx, total_xy - xy
-        out[int(f)] = np.linalg.lstsq(a, b, rcond=None)[0]
-    return out
+    return {int(f): mats(r) for f, r in stats.items()}
+
+
+def least_squares_without(moments: dict[int, tuple[np.ndarray, np.ndarray]], left_out: set[int]) -> np.ndarray:
+    """OLS coefficients [intercept, slopes...] over the rows of all folds but those in `left_out`."""
+    size = len(next(iter(moments.values()))[1])
+    used = [m for f, m in moments.items() if f not in left_out]
+    xx = sum((m[0] for m in used), np.zeros((size, size)))
+    xy = sum((m[1] for m in used), np.zeros(size))
+    return np.linalg.lstsq(xx, xy, rcond=None)[0]
+
+
+def least_squares_by_fold(matrix: DataFrame, models: Sequence[str] = BASE_MODELS) -> dict[int, np.ndarray]:
+    """Per fold f: OLS coefficients [intercept, slopes...] of label on the model scores over rows with kfold != f."""
+    moments = fold_moments(matrix, models)
+    return {f: least_squares_without(moments, {f}) for f in moments}
 
 
 def by_fold_expr(values: dict[int, Column]) -> Column:
@@ -207,22 +212,39 @@ def linear_blend_scores(matrix: DataFrame, models: Sequence[str] = BASE_MODELS,
         weighted_sum([f"{m}_rank" for m in models], slopes).alias("rank_score"))
 
 
-def linear_blend_report(scores: DataFrame) -> DataFrame:
-    """AUC of the averaged weights over all rows: one row per kind ('score', 'rank_score')."""
-    kinds = F.array(F.struct(F.lit("score").alias("kind"), F.col("score").alias("value")),
-                    F.struct(F.lit("rank_score").alias("kind"), F.col("rank_score").alias("value")))
-    return roc_auc(scores.select("label", F.inline(kinds)), "label", "value", ["kind"])
+def held_out_slopes(matrix: DataFrame, models: Sequence[str] = BASE_MODELS) -> dict[int, list[float]]:
+    """Per fold f: averaged least-squares slopes from fits that saw no row of f (each leaves out one more fold)."""
+    moments = fold_moments(matrix, models)
+    out = {}
+    for f in moments:
+        left_out = [{f, g} for g in moments if g != f] if len(moments) > 2 else [{f}]
+        out[f] = [float(x) for x in np.mean([least_squares_without(moments, folds)[1:] for folds in left_out], axis=0)]
+    return out
+
+
+def linear_blend_report(matrix: DataFrame, models: Sequence[str] = BASE_MODELS) -> DataFrame:
+    """kind ('score', 'rank_score'), auc: held-out AUC of averaged weights, as the mean over the folds.
+
+    Each fold is scored with weights averaged over fits that saw none of its rows. `matrix` must carry rank columns.
+    """
+    models = list(models)
+    slopes = held_out_slopes(matrix, models)
+    kinds = F.array(*[
+        F.struct(F.lit(kind).alias("kind"), by_fold_expr({f: weighted_sum(cols, w) for f, w in slopes.items()}).alias("value"))
+        for kind, cols in (("score", models), ("rank_score", [f"{m}_rank" for m in models]))])
+    rows = complete_rows(matrix, models).select("kfold", "label", F.inline(kinds))
+    return roc_auc(rows, "label", "value", ["kind", "kfold"]).groupBy("kind").agg(F.avg("auc").alias("auc"))
 
 
-def auc_search_weights(matrix: DataFrame, models: Sequence[str] = BASE_MODELS, rounds: int = 6,
-                       step: float = 0.5) -> DataFrame:
+def auc_search_weights(matrix: DataFrame, models: Sequence[str] = BASE_MODELS, step: float = 0.5,
+                       tolerance: float = 0.05) -> DataFrame:
     """Per fold, weights maximising the training AUC of the weighted score sum, by coordinate search.
 
-    Each round evaluates, for every fold at once, the current weights and each single-weight move of
+    Each round evaluates, for every fold still searching, the current weights and each single-weight move of
     +/- step: rows are expanded only to the folds they train (k - 1 per row) and the candidates of a round,
     and AUC is computed per (fold, candidate) with the distributed exact AUC. The step halves when no move
-    helps. Returns kfold, w_<model>..., train_auc, valid_auc, and a row with kfold NULL for the fold-averaged
-    weights with their AUC over all rows.
+    helps, and a fold is done when its step is below `tolerance`. Returns kfold, w_<model>..., train_auc, valid_auc,
+    and a row with kfold NULL for the fold-averaged weights; every row helped to fit these, so they have no AUC.
     """
     models = list(models)
     rows = complete_rows(matrix, models).select("kfold", "label", *models).cache()
@@ -230,21 +252,21 @@ def auc_search_weights(matrix: DataFrame, models: Sequence[str] = BASE_MODELS, r
     current = {f: np.ones(len(models)) for f in folds}
     best_auc = {f: None for f in folds}
     steps = {f: step for f in folds}
-    for _ in range(rounds):
+    while searching := [f for f in folds if steps[f] >= tolerance]:
         cands = {f: [current[f]] + [current[f] + d * steps[f] * np.eye(len(models))[j]
-                                    for j in range(len(models)) for d in (1.0, -1.0)] for f in folds}
+                                    for j in range(len(models)) for d in (1.0, -1.0)] for f in searching}
         entries = []
-        for f in folds:
+        for f in searching:
             for ci, w in enumerate(cands[f]):
                 entries.append(F.struct(F.lit(f).alias("train_fold"), F.lit(ci).alias("cand"),
                                         weighted_sum(models, w).alias("s")))
         expanded = rows.select("kfold", "label", F.inline(F.array(*entries))).filter(
             F.col("train_fold") != F.col("kfold"))
         aucs = roc_auc(expanded, "label", "s", ["train_fold", "cand"]).collect()
-        by_fold: dict[int, list] = {f: [] for f in folds}
+        by_fold: dict[int, list] = {f: [(-1.0, 0, 0)] for f in searching}
         for r in aucs:
             by_fold[r["train_fold"]].append((r["auc"] if r["auc"] is not None else -1.0, -r["cand"], r["cand"]))
-        for f in folds:
+        for f in searching:
             best = max(by_fold[f])
             best_auc[f] = best[0]
             if best[2] == 0:
@@ -255,14 +277,12 @@ def auc_search_weights(matrix: DataFrame, models: Sequence[str] = BASE_MODELS, r
     mean_w = np.mean([current[f] for f in folds], axis=0)
     fold_pred = by_fold_expr({f: weighted_sum(models, current[f]) for f in folds})
     valid = roc_auc(rows.withColumn("_s", fold_pred), "label", "_s", ["kfold"]).withColumnRenamed("auc", "valid_auc")
-    pooled = roc_auc(rows.withColumn("_s", weighted_sum(models, mean_w)), "label", "_s").collect()[0]["auc"]
     schema = "kfold int, " + ", ".join(f"w_{m} double" for m in models) + ", train_auc double"
     table = spark.createDataFrame(
         [tuple([f] + [float(x) for x in current[f]] + [float(best_auc[f])]) for f in folds], schema)
     table = table.join(valid, "kfold", "left")
     avg_row = spark.createDataFrame(
-        [tuple([None] + [float(x) for x in mean_w] + [None, pooled])], schema + ", valid_auc double")
-    rows.unpersist()
+        [tuple([None] + [float(x) for x in mean_w] + [None, None])], schema + ", valid_auc double")
     return table.unionByName(avg_row)
 
 

@@ -96,13 +96,18 @@ def logistic_oof(docs: DataFrame, tokens: str, max_features: int = 750, tfidf: b
 
 
 def dense_logistic_oof(docs: DataFrame, vector: str, max_iter: int = 200, inverse_strength: float = 1.0,
-                       standardize: bool = False) -> DataFrame:
-    """review_id, kfold, label, pred from per-fold logistic regression on a dense array<double> column."""
+                       standardize: bool = False, held_out_vector: str | None = None) -> DataFrame:
+    """review_id, kfold, label, pred from per-fold logistic regression on a dense array<double> column.
+
+    With `held_out_vector`, rows are scored on that column instead: what a row looks like to a model that has not
+    seen its fold can differ from what it looks like in training.
+    """
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.functions import array_to_vector, vector_to_array
 
     data = materialize(docs.select("review_id", "kfold", F.col("label").cast("double").alias("_y"), "label",
-                                   array_to_vector(vector).alias("features")))
+                                   array_to_vector(vector).alias("features"),
+                                   array_to_vector(held_out_vector or vector).alias("_held_out")))
     folds = fold_ids(data)
     sizes = {r["kfold"]: r["count"] for r in data.groupBy("kfold").count().collect()}
     total = sum(sizes.values())
@@ -113,7 +118,8 @@ def dense_logistic_oof(docs: DataFrame, vector: str, max_iter: int = 200, invers
                                 regParam=1.0 / (inverse_strength * n_train), elasticNetParam=0.0,
                                 standardization=standardize, family="binomial")
         model = lr.fit(data.filter(F.col("kfold") != f))
-        return model.transform(data.filter(F.col("kfold") == f)).select(
+        held = data.filter(F.col("kfold") == f).withColumn("features", F.col("_held_out"))
+        return model.transform(held).select(
             "review_id", "kfold", "label", vector_to_array("probability")[1].alias("pred"))
 
     return run_folds(folds, fit_and_score)

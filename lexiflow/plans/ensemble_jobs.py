@@ -66,8 +66,8 @@ def linear_blend_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def linear_blend_report(spark: SparkSession, root: str) -> DataFrame:
-    """AUC over all reviews of the averaged least-squares weights, on scores and on ranks."""
-    return B.linear_blend_report(linear_blend_scores(spark, root))
+    """Held-out AUC of averaged least-squares weights, on scores and on ranks."""
+    return B.linear_blend_report(B.score_matrix(_scores(spark, root), with_ranks=True))
 
 
 def auc_optimized_weights(spark: SparkSession, root: str) -> DataFrame:

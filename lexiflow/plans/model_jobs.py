@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lexiflow.functions.text import tokenize_punct, tokens_or_empty, with_bigrams
 from lexiflow.operators import classifiers as C
-from lexiflow.operators.normalize import lemmatize
+from lexiflow.operators.normalize import collect_rules, lemmatize, stem_text
 from lexiflow.plans.feature_jobs import folded_reviews
 from lexiflow.session import scratch_path
 from lexiflow.sources.tables import read_table, unique_reviews
@@ -50,9 +50,24 @@ def oof_logistic_lemma_ngrams(spark: SparkSession, root: str) -> DataFrame:
     """Logistic regression on unigram and bigram TF-IDF (750 terms) of noun-lemmatised reviews."""
     folded = folded_reviews(spark, root)
     lemmas = lemmatize(folded, "review_id", "review", read_table(spark, root, "lemma_lexicon"), "lemmatized")
-    docs = folded.join(lemmas, "review_id").withColumn("_t", tokens_or_empty(tokenize_punct("lemmatized")))
-    docs = docs.withColumn("grams", with_bigrams("_t")).drop("_t")
-    return write_scores(spark, C.logistic_oof(docs, "grams", 750, tfidf=True), "lr_lemma")
+    return _ngram_scores(spark, folded.join(lemmas, "review_id"), "lemmatized", "lr_lemma")
+
+
+def oof_logistic_stem_ngrams(spark: SparkSession, root: str) -> DataFrame:
+    """Logistic regression on unigram and bigram TF-IDF (750 terms) of suffix-stemmed reviews."""
+    rules = collect_rules(read_table(spark, root, "suffix_rules"))
+    stemmed = folded_reviews(spark, root).withColumn("stemmed", stem_text(F.col("review"), rules))
+    return _ngram_scores(spark, stemmed, "stemmed", "lr_stem")
+
+
+def oof_logistic_ngrams(spark: SparkSession, root: str) -> DataFrame:
+    """Logistic regression on unigram and bigram TF-IDF (750 terms) of reviews as written."""
+    return _ngram_scores(spark, folded_reviews(spark, root), "review", "lr_ngrams")
+
+
+def _ngram_scores(spark: SparkSession, docs: DataFrame, text: str, model: str) -> DataFrame:
+    docs = docs.withColumn("_t", tokens_or_empty(tokenize_punct(text))).withColumn("grams", with_bigrams("_t"))
+    return write_scores(spark, C.logistic_oof(docs, "grams", 750, tfidf=True), model)
 
 
 def cleaned_tokens(spark: SparkSession, root: str) -> DataFrame:
@@ -64,7 +79,7 @@ def cleaned_tokens(spark: SparkSession, root: str) -> DataFrame:
     return folded.withColumn("tokens", remove_stop_words(toks, english_stop_words()))
 
 
-def oof_forest_lsa(spark: SparkSession, root: str, k: int = 150, trees: int = 200, max_depth: int = 12,
+def oof_forest_lsa(spark: SparkSession, root: str, k: int = 150, trees: int = 200, max_depth: int = 30,
                    seed: int = 42) -> DataFrame:
     """Random forest (200 trees, square-root feature subsets) on 150 LSA components of 5,000-term TF-IDF of
     cleaned reviews, per fold."""
@@ -113,10 +128,3 @@ def pooled_auc(scores: DataFrame) -> float | None:
     from lexiflow.operators.metrics import roc_auc
 
     return roc_auc(scores, "label", "pred").first()["auc"]
-
-
-def permuted_label_auc(spark: SparkSession, root: str, recipe, seed: int = 7) -> float | None:
-    """Pooled AUC of a recipe after shuffling labels within folds (should be near 0.5)."""
-    docs = folded_tokens(spark, root)
-    perm = docs.withColumn("label", (F.xxhash64(F.lit(seed), "review_id") % 2 == 0).cast("int"))
-    return pooled_auc(recipe(perm))

@@ -91,7 +91,7 @@ def emotion_classifier(spark: SparkSession, root: str) -> DataFrame:
 
     posts = _posts(spark, root).withColumn("tokens", tokens_or_empty(tokenize_punct("text")))
     train = valid_posts(posts).filter(F.col("split") == "train").withColumn("_y", F.col("label").cast("double"))
-    stages = [CountVectorizer(inputCol="tokens", outputCol="tf", minDF=2.0),
+    stages = [CountVectorizer(inputCol="tokens", outputCol="tf", vocabSize=2**31 - 1),  # every term
               IDF(inputCol="tf", outputCol="features"),
               LogisticRegression(featuresCol="features", labelCol="_y", family="multinomial", maxIter=100,
                                  regParam=0.01)]

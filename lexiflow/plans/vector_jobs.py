@@ -61,9 +61,11 @@ def embedding_matrix_build(spark: SparkSession, root: str, out_dir: str | None =
 def padded_sequences(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     docs = filtered_reviews(spark, root).cache()
     index = materialize(E.word_index(docs, "review_id", "tokens"))
-    enc = E.encode_with_index(docs, "review_id", "tokens", index)
-    out = enc.select("review_id", F.size("tokens").cast("int").alias("n_tokens"),
-                     E.left_pad_last(F.col("all_ids"), SEQUENCE_LENGTH).alias("ids"))
+    # Every token has an id, so only the tokens that stay need one.
+    last = docs.select("review_id", F.size("tokens").cast("int").alias("n_tokens"),
+                       E.last_items(F.col("tokens"), SEQUENCE_LENGTH).alias("tokens"))
+    out = E.encode_with_index(last, "review_id", "tokens", index).select(
+        "review_id", "n_tokens", E.left_pad_last(F.col("all_ids"), SEQUENCE_LENGTH).alias("ids"))
     return out, index
 
 
@@ -100,19 +102,31 @@ def oof_sentence_vectors(spark: SparkSession, root: str) -> DataFrame:
 
 def oof_pooled_embedding_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Out-of-fold logistic regression on masked mean and max pooling of frozen vectors over the last 128
-    tokens known to the fold's training word index.
+    tokens known to the word index of the training folds."""
+    folded = folded_reviews(spark, root).withColumn("tokens", tokens_or_empty(tokenize_filtered("review")))
+    feats = fold_pooled_vectors(folded.select("review_id", "kfold", "label", "tokens"), crawl_vectors(spark, root))
+    scores = C.dense_logistic_oof(feats, "pooled", standardize=True, held_out_vector="held_out_pooled")
+    return write_scores(spark, scores, "pooled_embedding")
+
 
-    The index of fold f holds the tokens seen in the other folds; one aggregate records the folds each token
-    appears in, so all five indexes come from a single pass.
+def fold_pooled_vectors(docs: DataFrame, vectors: DataFrame, dim: int = DIM, length: int = SEQUENCE_LENGTH) -> DataFrame:
+    """Add `pooled` and `held_out_pooled` to docs (review_id, kfold, tokens): a row's features while its fold is
+    trained on, and while it is held out.
+
+    A word index holds the tokens of its training folds. It knows every token of a training row, so one set of
+    features serves all fits; a held-out row keeps only the tokens that other folds have too.
     """
-    folded = folded_reviews(spark, root).withColumn("tokens", tokens_or_empty(tokenize_filtered("review")))
-    folded = materialize(folded.select("review_id", "kfold", "label", "tokens"))
-    occ = folded.select("review_id", "kfold", F.posexplode("tokens").alias("_pos", "token"))
-    seen = occ.groupBy("token").agg(F.collect_set("kfold").alias("_folds"))
-    known = occ.join(seen, "token").filter(F.exists("_folds", lambda g: g != F.col("kfold")))
-    kept = E.last_positions(known, "review_id", SEQUENCE_LENGTH)
-    vectors = broadcast_if_small(crawl_vectors(spark, root), E.vector_row_bytes(DIM))
-    vecs = kept.join(vectors, "token", "left").withColumn("vector", F.coalesce("vector", E.zeros(DIM)))
-    pooled = E.mean_max_by(vecs, "review_id", "vector", DIM, "pooled")
-    feats = folded.join(pooled, "review_id", "left").withColumn("pooled", F.coalesce("pooled", E.zeros(2 * DIM)))
-    return write_scores(spark, C.dense_logistic_oof(feats, "pooled", standardize=True), "pooled_embedding")
+    docs = materialize(docs)
+    table = broadcast_if_small(vectors, E.vector_row_bytes(dim))
+
+    def pool(occ: DataFrame, out: str) -> DataFrame:
+        vecs = occ.join(table, "token", "left").withColumn("vector", F.coalesce("vector", E.zeros(dim)))
+        return E.mean_max_by(vecs, "review_id", "vector", dim, out)
+
+    occ = docs.select("review_id", "kfold", F.posexplode("tokens").alias("_pos", "token"))
+    folds_of = occ.groupBy("token").agg(F.min("kfold").alias("_low"), F.max("kfold").alias("_high"))
+    elsewhere = occ.join(folds_of.filter("_low < _high"), "token")
+    trained = docs.select("review_id", F.explode(E.last_items(F.col("tokens"), length)).alias("token"))
+    out = docs.join(pool(trained, "pooled"), "review_id", "left").join(
+        pool(E.last_positions(elsewhere, "review_id", length), "held_out_pooled"), "review_id", "left")
+    return out.withColumns({c: F.coalesce(c, E.zeros(2 * dim)) for c in ("pooled", "held_out_pooled")})
