@@ -248,7 +248,3 @@ def naive_bayes_oof(docs: DataFrame, tokens: str) -> DataFrame:
         return held.select("review_id", "kfold", "label").join(model.score(held, "review_id", tokens), "review_id")
 
     return run_folds(folds, fit_and_score)
-
-
-def save_pipeline(model: PipelineModel, path: str) -> None:
-    model.write().overwrite().save(path)
