@@ -114,12 +114,43 @@ def _still_apart(members: DataFrame, links: DataFrame) -> DataFrame:
     return materialize(known.join(split.select("band"), "band", "left_semi"))
 
 
+def _rare_shingles(sets: DataFrame, docs: DataFrame) -> DataFrame:
+    """The shingles by which documents (doc_id, component) can find similar ones: shingle, doc_id, component, size, place.
+
+    Sets are ordered by the number of documents that hold a shingle, rarest first, and `place` counts from 0. Two sets
+    at 0.75 have their first common shingle within the first quarter of both. Shingles of one document find nothing.
+    """
+    held = sets.join(docs, "doc_id").select("doc_id", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    common = held.groupBy("shingle").agg(F.count("*").alias("n")).filter("n > 1")
+    ordered = held.join(common, "shingle").groupBy("doc_id", "component", "size").agg(
+        F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("common"))
+    return ordered.select("doc_id", "component", "size", F.posexplode("common").alias("nth", "item"),
+                          (F.col("size") - F.size("common")).alias("own")).select(
+        F.col("item.shingle").alias("shingle"), "doc_id", "component", "size", (F.col("own") + F.col("nth")).alias("place")).filter("4 * place <= size")
+
+
+def _candidates(sets: DataFrame, docs: DataFrame) -> DataFrame:
+    """Pairs (one, other) of documents (doc_id, component) in different components, with every pair at 0.75 among them.
+
+    A common shingle at some place leaves room for only so many more; pairs that cannot reach 0.75 end in the join. Of
+    the component that holds a shingle most often, documents meet only those of other components.
+    """
+    rare = materialize(_rare_shingles(sets, docs))
+    main = rare.groupBy("shingle", "component").agg(F.count("*").alias("n")).groupBy("shingle").agg(
+        F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("components")).filter("components > 1")
+    outside = rare.join(main, "shingle").filter("component != main")
+    return outside.alias("a").join(rare.alias("b"), "shingle").filter(
+        "a.component != b.component and (b.component = a.main or a.doc_id < b.doc_id)"
+        " and 7 * least(a.size - a.place, b.size - b.place) >= 3 * (a.size + b.size)").select(
+        F.col("a.doc_id").alias("one"), F.col("b.doc_id").alias("other")).distinct()
+
+
 def _linked(sets: DataFrame, members: DataFrame) -> DataFrame:
     """Links (one, other) that join all members of a band (band, doc_id) that chains of links can join.
 
     In each turn every band has one document as its centre, and each document is compared with one centre of
     its bands that it is not joined with yet: no more pairs than documents, however large a group of copies is. When
-    hardly any pair of a turn is a link, the documents still apart in their bands are compared with all the others.
+    hardly any pair of a turn is a link, the documents still apart in their bands look for each other by rare shingles.
     """
     links = sets.sparkSession.createDataFrame([], "one long, other long")
     apart, turn, fruitful = members.withColumn("component", F.col("doc_id")), 0, True
@@ -134,9 +165,7 @@ def _linked(sets: DataFrame, members: DataFrame) -> DataFrame:
         apart = _still_apart(apart, links)
         if apart.isEmpty():
             return links
-    rest = apart.alias("a").join(apart.alias("b"), "band").filter("a.doc_id < b.doc_id and a.component != b.component").select(
-        F.col("a.doc_id").alias("one"), F.col("b.doc_id").alias("other")).distinct()
-    return links.union(_verified(sets, rest))
+    return links.union(_verified(sets, _candidates(sets, apart.select("doc_id", "component").distinct())))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:

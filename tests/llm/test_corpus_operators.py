@@ -65,20 +65,44 @@ def test_breaks_between_suffixes():
     assert [a[:3] != b[:3] for a, b in zip(suffixes, suffixes[1:])] == breaks[1:].tolist()
 
 
-def test_near_duplicates_match_brute_force(docs, rows):
+def near_groups(texts):
+    """Number of shingles and least linked doc_id of every document, pair by pair."""
     sets = {}
-    for doc_id, text, *_ in rows:
+    for doc_id, text in texts.items():
         words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
         sets[doc_id] = {tuple(words[n:n + 5]) for n in range(max(1, len(words) - 4))} if words else set()
     group = {doc_id: doc_id for doc_id in sets}
-    for _ in sets:
-        for a, b in combinations(sets, 2):
-            shared = len(sets[a] & sets[b])
-            if shared and 100 * shared >= 75 * len(sets[a] | sets[b]):
-                group[a] = group[b] = min(group[a], group[b])
+    for a, b in combinations(sets, 2):
+        shared = len(sets[a] & sets[b])
+        if shared and 100 * shared >= 75 * len(sets[a] | sets[b]) and group[a] != group[b]:
+            low, high = sorted((group[a], group[b]))
+            group = {doc_id: low if of == high else of for doc_id, of in group.items()}
+    return {doc_id: (len(sets[doc_id]), group[doc_id], group[doc_id] == doc_id) for doc_id in sets}
+
+
+def test_near_duplicates_match_brute_force(docs, rows):
     got = minhash.near_duplicates(docs).collect()
-    assert {row.doc_id: (row.n_shingles, row.component_id, row.kept) for row in got} == {
-        doc_id: (len(sets[doc_id]), group[doc_id], group[doc_id] == doc_id) for doc_id in sets}
+    assert {row.doc_id: (row.n_shingles, row.component_id, row.kept) for row in got} == near_groups({row[0]: row[1] for row in rows})
+
+
+def test_many_copies_around_the_threshold(spark):
+    random = np.random.default_rng(8)
+    base, texts = [f"word{n}" for n in random.integers(0, 5000, 120)], {}
+    for doc_id in range(300):  # up to 12 of 120 words change: copies from almost equal to a similarity under 0.4
+        words = list(base)
+        for at in random.choice(120, doc_id % 13, replace=False):
+            words[at] = f"word{random.integers(0, 40)}"
+        texts[doc_id] = " ".join(words)
+    want = near_groups(texts)
+    got = minhash.near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {row.doc_id: (row.n_shingles, row.component_id, row.kept) for row in got} == want
+    assert 10 < len({component for _, component, _ in want.values()}) < 290
+
+    sets = minhash._full_sets(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), spark.range(300).toDF("doc_id"))
+    pairs = minhash._candidates(sets, spark.range(300).select(F.col("id").alias("doc_id"), F.col("id").alias("component")))
+    linked = minhash.connected_components(minhash._verified(sets, pairs), "one", "other").collect()
+    assert {row.node: row.component_id for row in linked} == {
+        doc_id: of for doc_id, (_, of, _) in want.items() if sum(other == of for _, other, _ in want.values()) > 1}
 
 
 def test_embedding_links_match_brute_force(spark):
