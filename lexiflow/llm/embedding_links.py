@@ -1,8 +1,9 @@
 """Near-duplicate embeddings by sorted projection passes.
 
-Each pass gives every vector a key of random hashes, one bit for the side of a random plane it lies on, and sorts by it.
-Similar vectors tend to share a long beginning of the key and to end up close together, so a vector is compared with
-the few before it only. Pairs that pass the check are united across passes.
+Equal vectors are taken together first. Each pass then gives every vector a key of random hashes, one bit for the side
+of a random plane it lies on, and sorts by it. Similar vectors tend to share a long beginning of the key and to end up
+close together, so a vector is compared with its neighbours in that order only. Pairs that pass the check are united
+across passes.
 """
 
 from __future__ import annotations
@@ -14,17 +15,20 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from lexiflow.llm.components import connected_components
 from lexiflow.session import materialize
 
 COSINE = 0.9
-WINDOW = 48
+RECALL = 0.999
+WINDOW = 512
+BLOCK = 4 * WINDOW
 BITS = 62
 TILE = 1024
 
 
-def passes_needed(vectors: int, window: int = WINDOW, cosine: float = 0.95, recall: float = 0.95) -> int:
+def passes_needed(vectors: int, window: int = WINDOW, cosine: float = COSINE, recall: float = RECALL) -> int:
     """Passes after which a pair at `cosine` has met with a chance of `recall`.
 
     Two vectors are within the window if they agree on so many bits that about `window` vectors share them.
@@ -34,46 +38,40 @@ def passes_needed(vectors: int, window: int = WINDOW, cosine: float = 0.95, reca
     return max(4, math.ceil(math.log(1 - recall) / math.log(1 - meet)))
 
 
-def _rows(batch: pa.RecordBatch, column: int) -> np.ndarray:
-    values = batch.column(column)
-    return values.flatten().to_numpy(zero_copy_only=False).reshape(len(values), -1)
+def _units(vectors: pa.ListArray, size: int) -> np.ndarray:
+    """Vectors of `size` components as rows of length 1."""
+    rows = vectors.flatten().to_numpy(zero_copy_only=False).reshape(-1, size).astype(np.float64)
+    rows /= np.abs(rows).max(axis=1, keepdims=True)
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def unit_vectors(embeddings: DataFrame) -> DataFrame:
-    """vec_id and unit vector (doubles) of the usable rows of (vec_id, embedding): not NULL, not zero, and every
-    component finite. Vectors of different lengths are never similar, so each length is padded apart."""
-    values = F.transform("embedding", lambda x: x.cast("double"))
+def usable_vectors(embeddings: DataFrame) -> DataFrame:
+    """vec_id, vector and dimensions of the usable rows of (vec_id, embedding): not NULL, not zero, and every component
+    finite. Floats stay floats, other numbers become doubles."""
+    kind = "float" if isinstance(embeddings.schema["embedding"].dataType.elementType, FloatType) else "double"
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
-    largest = F.array_max(F.transform("vector", lambda x: F.abs(x)))
-    scaled = F.transform("vector", lambda x: x / F.col("largest"))
-    norm = F.sqrt(F.aggregate("scaled", F.lit(0.0), lambda total, x: total + x * x))
-    return (embeddings.select(F.col("vec_id").cast("long"), values.alias("vector")).filter(F.col("vec_id").isNotNull() & finite)
-            .withColumn("largest", largest).filter("largest > 0").withColumn("scaled", scaled).withColumn("norm", norm)
-            .select("vec_id", F.transform("scaled", lambda x: x / F.col("norm")).alias("vector"), F.size("vector").alias("dimensions")))
-
-
-def _links_in_order(vectors: np.ndarray, first: int, cosine: float, window: int) -> Iterator[tuple[int, int]]:
-    """Links between each vector from `first` on and those up to `window` before it; one link for each group of
-    vectors already linked among themselves."""
-    group = np.arange(len(vectors))
-    for begin in range(0, len(vectors), window):
-        end, low = min(len(vectors), begin + window), max(0, begin - window)
-        near = vectors[begin:end] @ vectors[low:end].T >= cosine
-        for n in range(max(begin, first), end):
-            row = near[n - begin, max(0, n - window - low):n - low]
-            met = np.flatnonzero(row) + max(low, n - window)
-            if len(met):
-                groups, where = np.unique(group[met], return_index=True)
-                for at in where:
-                    yield n, int(met[at])
-                if len(groups) > 1:
-                    recent = group[max(0, n - 2 * window):n]
-                    recent[np.isin(recent, groups)] = groups[0]
-                group[n] = groups[0]
-
-
-def sorted_pass_links(vectors: DataFrame, passes: int, cosine: float = COSINE, window: int = WINDOW, seed: int = 5) -> DataFrame:
-    """Verified links that join what the passes find similar: one, other."""
+    return (embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast(f"array<{kind}>").alias("vector"))
+            .filter(F.col("vec_id").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
+            .withColumn("dimensions", F.size("vector")))
+
+
+def _spanning_links(near: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Links that join what the matrix `near` joins, one fewer than the vectors in each group."""
+    alone = np.ones(len(near), bool)
+    for first in np.flatnonzero(near.sum(axis=1) > 1):
+        if not alone[first]:
+            continue
+        alone[first], reached = False, [first]
+        while reached:
+            one = reached.pop()
+            others = np.flatnonzero(near[one] & alone)
+            alone[others] = False
+            reached.extend(others)
+            yield from ((one, other) for other in others)
+
+
+def _in_order(vectors: DataFrame, passes: int, seed: int) -> DataFrame:
+    """The place of every vector in the order of all passes: vec_id, pass, place."""
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         planes: dict[int, np.ndarray] = {}
         weights = 1 << np.arange(BITS - 1, -1, -1, dtype=np.int64)
@@ -83,55 +81,73 @@ def sorted_pass_links(vectors: DataFrame, passes: int, cosine: float = COSINE, w
                 same = batch.filter(pa.array(sizes == size))
                 if size not in planes:
                     planes[size] = np.random.default_rng([seed, int(size)]).normal(size=(int(size), passes * BITS))
-                sides = (_rows(same, 1) @ planes[size] > 0).reshape(len(same), passes, BITS)
-                yield pa.record_batch([same.column(0), same.column(1), same.column(2),
+                sides = (_units(same.column(1), size) @ planes[size] > 0).reshape(len(same), passes, BITS)
+                yield pa.record_batch([same.column(0), same.column(2),
                                        pa.ListArray.from_arrays(np.arange(0, len(same) * passes + 1, passes, dtype=np.int32), (sides @ weights).reshape(-1))],
-                                      names=["vec_id", "vector", "dimensions", "keys"])
+                                      names=["vec_id", "dimensions", "keys"])
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tail: tuple[np.ndarray, np.ndarray] | None = None
-        of: tuple[int, int] | None = None
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done = 0
         for batch in batches:
-            turns, sizes = batch.column(2).to_numpy(), batch.column(3).to_numpy()
-            cuts = np.flatnonzero((turns[1:] != turns[:-1]) | (sizes[1:] != sizes[:-1])) + 1
-            for first, last in zip([0, *cuts], [*cuts, len(turns)], strict=True):
-                if first == last:
-                    continue
-                part = batch.slice(first, last - first)
-                ids, values = part.column(0).to_numpy(), _rows(part, 1)
-                if of != (turns[first], sizes[first]):
-                    tail, of = None, (turns[first], sizes[first])
-                known = len(tail[0]) if tail else 0
-                if tail:
-                    ids, values = np.concatenate([tail[0], ids]), np.concatenate([tail[1], values])
-                found = np.array(list(_links_in_order(values, known, cosine, window)), np.int64).reshape(-1, 2)
-                yield pa.record_batch({"one": ids[found[:, 0]], "other": ids[found[:, 1]]})
-                tail = ids[-window:], values[-window:]
-
-    keyed = vectors.mapInArrow(keys, "vec_id long, vector array<double>, dimensions int, keys array<long>")
-    return (keyed.select("vec_id", "vector", F.posexplode("keys").alias("pass", "key"), "dimensions")
-            .select("vec_id", "vector", "pass", "dimensions", "key")
-            .repartitionByRange("pass", "dimensions", "key", "vec_id").sortWithinPartitions("pass", "dimensions", "key", "vec_id")
-            .mapInArrow(compare, "one long, other long").distinct())
+            yield pa.record_batch([batch.column(0), batch.column(1), batch.column(2), pa.array(np.arange(done, done + len(batch)))],
+                                  names=["vec_id", "pass", "part", "row"])
+            done += len(batch)
+
+    order = ["pass", "dimensions", "key", "vec_id"]
+    keyed = vectors.mapInArrow(keys, "vec_id long, dimensions int, keys array<long>")
+    numbered = materialize(keyed.select("vec_id", "dimensions", F.posexplode("keys").alias("pass", "key"))
+                           .repartitionByRange(*order).sortWithinPartitions(*order)
+                           .select("vec_id", "pass", F.spark_partition_id().alias("part"))
+                           .mapInArrow(number, "vec_id long, pass int, part int, row long"))
+    before, firsts = 0, []
+    for part, rows in sorted(numbered.groupBy("part").count().collect()):  # a row for each partition
+        firsts.append((part, before))
+        before += rows
+    starts = vectors.sparkSession.createDataFrame(firsts, "part int, before long")
+    return numbered.join(F.broadcast(starts), "part").select("vec_id", "pass", (F.col("before") + F.col("row")).alias("place"))
+
+
+def sorted_pass_links(vectors: DataFrame, passes: int, cosine: float = COSINE, window: int = WINDOW, block: int = BLOCK,
+                      seed: int = 5) -> DataFrame:
+    """Verified links that join what the passes find similar: one, other.
+
+    The order is cut into blocks, and each block also gets the last `window` vectors of the one before it.
+    """
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        ids, turns, sizes = (table.column(name).to_numpy() for name in ("vec_id", "pass", "dimensions"))
+        values, found = table.column("vector").combine_chunks(), [np.zeros((0, 2), np.int64)]
+        for turn, size in sorted(set(zip(turns.tolist(), sizes.tolist(), strict=True))):
+            same = (turns == turn) & (sizes == size)
+            rows = _units(values.filter(pa.array(same)), size)
+            near = np.concatenate([rows[n:n + 256] @ rows.T >= cosine for n in range(0, len(rows), 256)])
+            found.append(ids[same][np.array(list(_spanning_links(near)), np.int64).reshape(-1, 2)])
+        links = np.concatenate(found)
+        return pa.table({"one": links[:, 0], "other": links[:, 1]})
+
+    own = F.floor(F.col("place") / block)
+    blocks = F.when(F.pmod("place", F.lit(block)) >= block - window, F.array(own, own + 1)).otherwise(F.array(own))
+    return (_in_order(vectors, passes, seed).select("vec_id", "pass", F.explode(blocks).alias("block"))
+            .join(vectors, "vec_id").groupBy("block").applyInArrow(compare, "one long, other long").distinct())
 
 
 def count_links(vectors: DataFrame, components: DataFrame, cosine: float = COSINE) -> DataFrame:
-    """How many vectors of its component each vector is linked with: vec_id, n_links.
+    """How many vectors of its component each vector is linked with, itself and all copies included: vec_id, n_near.
 
     Components are cut into tiles of about `TILE` vectors, and tiles compared two by two, so a large component is
     spread over many tasks; only counts leave them.
     """
     def count(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
-        own = table.column("own").to_numpy()
+        own, copies = table.column("own").to_numpy(), table.column("copies").to_numpy()
         values, ids, size = table.column("vector").combine_chunks(), table.column("vec_id").to_numpy(), table.column("dimensions").to_numpy()
-        links = np.zeros(len(ids), np.int64)
+        near = np.zeros(len(ids), np.int64)
         for length in np.unique(size):
             same = size == length
-            rows = values.filter(pa.array(same)).flatten().to_numpy().reshape(-1, length)
+            rows = _units(values.filter(pa.array(same)), length)
             mine = own[same]
-            links[np.flatnonzero(same)[mine]] = (rows[mine] @ rows[~mine].T >= cosine).sum(axis=1) if (~mine).any() else 0
-        return pa.table({"vec_id": ids[own], "n_links": links[own]})
+            near[np.flatnonzero(same)[mine]] = (rows[mine] @ rows[~mine].T >= cosine) @ copies[same][~mine]
+        return pa.table({"vec_id": ids[own], "n_near": near[own]})
 
     sizes = components.groupBy("component_id").agg(F.ceil(F.count("*") / TILE).alias("tiles"))
     placed = (vectors.join(components.withColumnRenamed("node", "vec_id"), "vec_id").join(sizes, "component_id")
@@ -139,10 +155,10 @@ def count_links(vectors: DataFrame, components: DataFrame, cosine: float = COSIN
     every = F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)
     sides = F.concat(F.transform(every, lambda t: F.struct(F.col("tile").alias("a"), t.alias("b"), F.lit(True).alias("own"))),
                      F.transform(every, lambda t: F.struct(t.alias("a"), F.col("tile").alias("b"), F.lit(False).alias("own"))))
-    return (placed.select("component_id", "vec_id", "vector", "dimensions", F.explode(sides).alias("side"))
-            .select("component_id", "vec_id", "vector", "dimensions", "side.a", "side.b", "side.own")
-            .groupBy("component_id", "a", "b").applyInArrow(count, "vec_id long, n_links long")
-            .groupBy("vec_id").agg((F.sum("n_links") - 1).alias("n_links")))  # each is like itself
+    return (placed.select("component_id", "vec_id", "vector", "dimensions", "copies", F.explode(sides).alias("side"))
+            .select("component_id", "vec_id", "vector", "dimensions", "copies", "side.a", "side.b", "side.own")
+            .groupBy("component_id", "a", "b").applyInArrow(count, "vec_id long, n_near long")
+            .groupBy("vec_id").agg(F.sum("n_near").alias("n_near")))
 
 
 def similar_embeddings(embeddings: DataFrame, cosine: float = COSINE, window: int = WINDOW) -> DataFrame:
@@ -154,12 +170,17 @@ def similar_embeddings(embeddings: DataFrame, cosine: float = COSINE, window: in
     rows and other columns are not read.
     """
     rows = embeddings.select(F.col("vec_id").cast("long"), "embedding")
-    vectors = materialize(unit_vectors(rows).dropDuplicates(["vec_id"]))
-    links = sorted_pass_links(vectors, passes_needed(vectors.count(), window), cosine, window)
+    usable = materialize(usable_vectors(rows).dropDuplicates(["vec_id"]))
+    vectors = materialize(usable.groupBy("vector", "dimensions").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
+                          .select("vec_id", "vector", "dimensions", "copies"))
+    links = sorted_pass_links(vectors.drop("copies"), passes_needed(vectors.count(), window, cosine), cosine, window)
     components = materialize(connected_components(links, "one", "other"))
     counts = count_links(vectors, components, cosine)
-    found = components.withColumnRenamed("node", "vec_id").join(counts, "vec_id")
-    component = F.coalesce("component_id", "vec_id")
-    return rows.select("vec_id").join(found, "vec_id", "left").select(
-        "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"),
-        F.coalesce(F.col("vec_id") == component, F.lit(True)).alias("kept"))
+    found = components.withColumnRenamed("node", "first").join(counts.withColumnRenamed("vec_id", "first"), "first")
+    repeated = vectors.filter("copies > 1").select("vector", F.col("vec_id").alias("first"), "copies")
+    copied = usable.join(repeated, "vector").select("vec_id", "first", "copies")
+    component = F.coalesce("component_id", "first")
+    return (rows.select("vec_id").join(copied, "vec_id", "left").withColumn("first", F.coalesce("first", "vec_id"))
+            .join(found, "first", "left").select(
+                "vec_id", (F.coalesce("n_near", "copies", F.lit(1)) - 1).alias("n_links"), component.alias("component_id"),
+                F.coalesce(F.col("vec_id") == component, F.lit(True)).alias("kept")))

@@ -119,6 +119,38 @@ def test_embedding_links_match_brute_force(spark):
     assert all(got[n].n_links == 0 and got[n].component_id == n and got[n].kept for n, _ in odd)
 
 
+def pairs_at(random, cosines, size):
+    """Two unit vectors for each cosine, far from those of the other pairs."""
+    one = random.normal(size=(len(cosines), size))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    side = random.normal(size=one.shape)
+    side -= (side * one).sum(axis=1, keepdims=True) * one
+    side /= np.linalg.norm(side, axis=1, keepdims=True)
+    return one, cosines[:, None] * one + np.sqrt(1 - cosines[:, None] ** 2) * side
+
+
+def test_embeddings_just_over_the_threshold_among_copies(spark):
+    random = np.random.default_rng(6)
+    one, other = pairs_at(random, random.uniform(0.901, 0.95, 3000), 64)
+    copied = np.repeat(np.concatenate([one[:3], other[:3]]), 700, axis=0)  # 700 more of each vector of three pairs
+    vectors = np.concatenate([one, other, copied]).tolist()
+    got = {row.vec_id: row for row in embedding_links.similar_embeddings(
+        spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")).collect()}
+    missed = [n for n in range(3000) if got[3000 + n].component_id != n]
+    assert len(missed) <= 9  # a recall of 0.999 or close to it
+    assert all(got[n].n_links == 1 and got[n].kept for n in range(3, 3000) if n not in missed)
+    for n in range(6):
+        assert {(got[6000 + n * 700 + k].component_id, got[6000 + n * 700 + k].n_links) for k in range(700)} == {(n % 3, 1401)}
+
+
+def test_embedding_links_across_blocks(spark):
+    one, other = pairs_at(np.random.default_rng(7), np.full(200, 0.9999), 16)
+    vectors = spark.createDataFrame([(n, v, 16) for n, v in enumerate(np.concatenate([one, other]).tolist())],
+                                    "vec_id long, vector array<double>, dimensions int")
+    links = embedding_links.sorted_pass_links(vectors, 4, cosine=0.999, window=4, block=8).collect()
+    assert {tuple(sorted(link)) for link in links} == {(n, 200 + n) for n in range(200)}
+
+
 def test_packing_is_an_exact_round_trip(docs, rows):
     from tokenizers import Tokenizer
 
