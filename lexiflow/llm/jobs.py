@@ -7,10 +7,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexiflow.llm import embedding_links, language_id, license_scan, minhash, mixing, packing, spot_signatures, suffix_dedup, toxicity, url_templates
+from lexiflow.llm import (embedding_links, fill_in_middle, filter_audit, language_id, license_scan, minhash, mixing, packing,
+                          spot_signatures, suffix_dedup, token_counts, toxicity, url_templates)
 from lexiflow.sources.tables import read_table
 
 TOKENIZER = "byte_bpe_50k.json"
+TOKEN_LIMIT = 512
 
 
 def tokenizer_file() -> str:
@@ -88,3 +90,25 @@ def passage_removals(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     return suffix_dedup.remove_repeated_passages(docs).select(
         "document.doc_id", F.col("n_bytes").cast("long"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens of every document, and whether they are more than a short context holds."""
+    counts = token_counts.count_tokens(read_table(spark, root, "documents"), tokenizer_file())
+    return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five quality filters remove from each source in each order, with the good and toxic documents among it."""
+    labels = read_table(spark, root, "labels").groupBy("doc_id").agg(
+        F.max((F.col("quality") == 1)).alias("good"), F.max((F.col("toxic") == 1)).alias("toxic"))
+    failures = filter_audit.documents_with_failures(read_table(spark, root, "documents"))
+    return filter_audit.audit_filters(failures.join(labels, "doc_id", "left"), marks=["good", "toxic"])
+
+
+def middle_examples(spark: SparkSession, root: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, with digests of the example and of the text rebuilt from it."""
+    examples = fill_in_middle.fill_in_middle(read_table(spark, root, "documents"))
+    return examples.select(
+        "doc_id", F.col("n_words").alias("n"), "form", "prefix_chars", "middle_chars", F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.original_text(F.col("text"), F.col("form")), 256).alias("restored_sha256"))

@@ -7,84 +7,20 @@ nothing fits, a piece is cut to fill the gap. Each task packs the rows it reads
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from lexiflow.llm.text_arrays import RangeHashes, text_slices
+from lexiflow.llm.byte_pairs import chunk_encoder
+from lexiflow.llm.text_arrays import text_slices
 
 END_ID = 1
 PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, "
           "loss_tokens long")
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 POOL = 512
-KNOWN_CHUNKS = 200_000
-
-# A byte that can follow a space which begins a token: printable ASCII, or the first byte of a character in a
-# range without white space.
-_AFTER_SPACE = np.zeros(256, bool)
-_AFTER_SPACE[0x21:0x7F] = True
-_AFTER_SPACE[0xC3:0xF8] = True
-_AFTER_SPACE[[0xE1, 0xE2, 0xE3]] = False
-
-
-def byte_level_encoding(path: str) -> tiktoken.Encoding:
-    """The byte-level BPE of a `tokenizers` file, without special tokens.
-
-    Such a file writes the bytes that are not printable as the characters from U+0100 on.
-    """
-    with open(path, encoding="utf-8") as file:
-        spec = json.load(file)
-    special = {token["id"] for token in spec.get("added_tokens", [])}
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    hidden = [byte for byte in range(256) if byte not in set(printable)]
-    byte_of = {chr(byte): byte for byte in printable} | {chr(0x100 + n): byte for n, byte in enumerate(hidden)}
-    ranks = {bytes(byte_of[char] for char in token): rank
-             for token, rank in spec["model"]["vocab"].items() if rank not in special}
-    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-
-
-class ChunkEncoder:
-    """Encodes many texts at once; a chunk (a space and what follows up to the next) is encoded when first met.
-
-    Token borders always fall on chunk borders, so the ids are those of the whole text. At most `KNOWN_CHUNKS`
-    chunks are remembered.
-    """
-
-    def __init__(self, path: str):
-        self.encoding = byte_level_encoding(path)
-        self.known: dict[int, bytes] = {}
-
-    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts back to back (uint32), and the n + 1 offsets of the texts in them."""
-        if not len(data):
-            return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
-        begins = np.zeros(len(data), bool)
-        begins[:-1] = (data[:-1] == 0x20) & _AFTER_SPACE[data[1:]]
-        begins[offsets[:-1][np.diff(offsets) > 0]] = True
-        starts = np.flatnonzero(begins)
-        ends = np.append(starts[1:], len(data))
-        hashes, sample, chunk = np.unique(RangeHashes(data).ranges(starts, ends), return_index=True, return_inverse=True)
-        if len(self.known) > KNOWN_CHUNKS:
-            self.known.clear()
-        raw, coded = data.tobytes(), []
-        for key, first, last in zip(hashes.tolist(), starts[sample].tolist(), ends[sample].tolist(), strict=True):
-            ids = self.known.get(key)
-            if ids is None:
-                ids = np.array(self.encoding.encode_ordinary(raw[first:last].decode()), np.uint32).tobytes()
-                self.known[key] = ids
-            coded.append(ids)
-        sizes = np.fromiter(map(len, coded), np.int64, len(coded)) // 4
-        pool, origin = np.frombuffer(b"".join(coded), np.uint32), np.cumsum(sizes) - sizes
-        length = sizes[chunk]
-        ends_at = np.cumsum(length)
-        ids = pool[np.repeat(origin[chunk] - (ends_at - length), length) + np.arange(ends_at[-1])]
-        return ids, np.append(0, ends_at)[np.searchsorted(starts, offsets)]
 
 
 class Packer:
@@ -178,7 +114,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, prompt: str | None = No
                         for name, kind in (field.split() for field in PIECES.split(", "))])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer_file)
+        encoder = chunk_encoder(tokenizer_file)
         packer = Packer(max_tokens, max_segments, loss_limit, TaskContext.get().partitionId() << 40)
         for rows, data, offsets in text_slices(batches):
             ids, at = encoder.encode(data, offsets)
@@ -197,13 +133,3 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, prompt: str | None = No
 
     columns = ["doc_id", "text"] + ([docs[prompt].alias("prompt")] if prompt else [])
     return docs.select(*columns).mapInArrow(pack, PIECES)
-
-
-_encoders: dict[str, ChunkEncoder] = {}
-
-
-def _encoder(path: str) -> ChunkEncoder:
-    """One encoder for each file and Python worker."""
-    if path not in _encoders:
-        _encoders[path] = ChunkEncoder(path)
-    return _encoders[path]
