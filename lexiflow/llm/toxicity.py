@@ -233,24 +233,28 @@ def _fit_curve(evidence: np.ndarray, toxic: np.ndarray, steps: int = 50) -> tupl
     return max(0.05, float(curve[0])), float(curve[1])
 
 
+def _weighed(batches: Iterator[pa.RecordBatch], model: ToxicityModel) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Rows with the summed weight of the telling terms in each one's text."""
+    maybe = np.zeros(1 << 16, bool)  # most words are ruled out by 16 bits of their hash
+    maybe[model.terms >> np.uint64(48)] = True
+    for rows, terms, text in _restored(batches, Restorer(model.counts)):
+        sums = np.zeros(rows.num_rows)
+        if len(model.terms):
+            close = maybe[terms >> np.uint64(48)]
+            terms, text = terms[close], text[close]
+            at = np.minimum(np.searchsorted(model.terms, terms), len(model.terms) - 1)
+            hit = np.flatnonzero(model.terms[at] == terms)
+            sums = np.bincount(text[hit], model.weights[at[hit]], rows.num_rows).astype(float)
+        yield rows, sums
+
+
 def _evidence(rows: DataFrame, model: ToxicityModel) -> DataFrame:
     """The summed weight of each row's text: key (the first column, of any type), evidence."""
     key_type = rows.schema[0].dataType.simpleString()
     shared = rows.sparkSession.sparkContext.broadcast(model)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        restorer = Restorer(model.counts)
-        maybe = np.zeros(1 << 16, bool)  # most words are ruled out by 16 bits of their hash
-        maybe[model.terms >> np.uint64(48)] = True
-        for rows, terms, text in _restored(batches, restorer):
-            sums = np.zeros(rows.num_rows)
-            if len(model.terms):
-                close = maybe[terms >> np.uint64(48)]
-                terms, text = terms[close], text[close]
-                at = np.minimum(np.searchsorted(model.terms, terms), len(model.terms) - 1)
-                hit = np.flatnonzero(model.terms[at] == terms)
-                sums = np.bincount(text[hit], model.weights[at[hit]], rows.num_rows).astype(float)
+        for rows, sums in _weighed(batches, shared.value):
             yield pa.record_batch([rows.column(0), pa.array(sums)], names=["key", "evidence"])
 
     return rows.mapInArrow(weigh, f"key {key_type}, evidence double")
@@ -273,4 +277,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def acceptable_documents(docs: DataFrame, model: ToxicityModel, limit: float = TOXIC_SCORE) -> DataFrame:
     """The rows of `docs`, with all their columns, whose text scores under `limit`."""
-    return _evidence(docs.select(F.struct("*"), "text"), model).filter(_score(model) < limit).select("key.*")
+    # A score is under the limit if its evidence is under this one, as the curve always rises.
+    most = math.expm1(min(700.0, (math.log(limit / (1 - limit)) - model.bias) / model.slope))
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, sums in _weighed(batches, shared.value):
+            yield rows.filter(pa.array(sums < most))
+
+    return docs.mapInArrow(keep, docs.schema)
