@@ -34,10 +34,12 @@ SEPARATORS = " .-_*~"
 LOG_REPLACED, LOG_KEPT, LOG_DROPPED, LOG_DOUBLED = math.log(0.1), math.log(0.9), math.log(0.3), math.log(0.1)
 BEAM = 64
 
-# Single letters set apart; letters with look-alikes among them; a letter three times in a row.
+# Single letters set apart; a word of up to 48 letters and look-alikes; a letter three times in a row. At the end of a
+# word, ! and ( are punctuation.
 SUSPICIOUS = re.compile(
     r"(?<![^\W_])[a-z0-9@$!|+(](?:[ .\-_*~][a-z0-9@$!|+(]){3,19}(?![^\W_])"
-    r"|(?<![\w@$!|+(.=\"-])(?=[a-z0-9@$!|+(]{3,24}(?![\w@$=-]|\.\w))(?=[^a-z]*[a-z])(?=[a-z]*[013457@$!|+(][a-z0-9@$!|+(]*[a-z])[a-z0-9@$!|+(]+"
+    r"|(?<![\w@$!|+(.=\"-])(?=[a-z0-9@$!|+(]{3,48}(?![\w@$=-]|\.\w))(?=[0-9@$!|+(]*[a-z])"
+    r"(?=[a-z0-9@$!|+(]*?(?:[01345789@$|+]|[!(][a-z0-9@$!|+(]*[a-z]))[a-z0-9@$!|+(]*[a-z0-9@$|+]"
     r"|(?<![a-z])(?=[a-z]{3,40}(?![a-z]))[a-z]*?([a-z])\1\1[a-z]*", re.IGNORECASE)
 
 _SIGNS = np.zeros(256, bool)
@@ -106,6 +108,8 @@ class Restorer:
             for (before, last), (score, written) in beams.items():
                 if sign in SEPARATORS and spaced or not options:
                     _keep(following, (before, last), score + LOG_DROPPED, written)
+                elif not written and sign in "!(|+":  # may be punctuation before the word
+                    _keep(following, (before, last), score + LOG_DROPPED, written)
                 elif written and (written[-1] == sign):
                     _keep(following, (before, last), score + LOG_DOUBLED, written)
                 for letter, cost in options:
@@ -123,7 +127,8 @@ def _disguised(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int
     letter, sign = _SYMBOL[data] > 0, _SIGNS[data]
     either, between = letter | sign, _BETWEEN[data]
     marked = np.zeros(len(data), bool)
-    marked[1:-1] = sign[1:-1] & either[:-2] & either[2:]
+    marked[1:] = sign[1:] & either[:-1]
+    marked[:-1] |= sign[:-1] & either[1:]
     marked[1:-1] |= letter[1:-1] & (LOWER[data[:-2]] == LOWER[data[1:-1]]) & (LOWER[data[2:]] == LOWER[data[1:-1]])
     marked[2:-2] |= either[2:-2] & between[1:-3] & between[3:-1] & either[:-4] & either[4:]
     marks = np.flatnonzero(marked)

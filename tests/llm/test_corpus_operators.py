@@ -27,7 +27,7 @@ def rows():
     base, shared = sentence(1, 80), sentence(99, 14)
     texts = [base, base, base + " end", base.replace("stone", "STONE"), sentence(2) + " " + shared, shared + " " + sentence(3),
              None, "", " \n\t ", "two words", "Two words", "é" * 60, "x" + "é" * 60, sentence(4, 3000), "abc" * 40, "zabc" + "abc" * 40,
-             shared[:49], "a\0b" * 30, "1234"]
+             shared[:49], "a\0b" * 30, "1234", "hello  <|endoftext|> world"]
     return [(n * 3, text, "en", None if n % 5 == 0 else f"s{n % 3}", 0, "clash") for n, text in enumerate(texts)]
 
 
@@ -156,7 +156,6 @@ def test_packing_is_an_exact_round_trip(docs, rows):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     pieces = packing.pack_documents(docs, path, max_tokens=256).collect()
     for doc_id, text, *_ in rows:
         own = sorted((p for p in pieces if p.doc_id == doc_id), key=lambda p: p.start)
@@ -221,6 +220,20 @@ def test_toxicity_sees_through_disguise(spark):
     assert min(score[1], score[2], score[5]) >= 0.3 > max(score[3], score[4])
 
 
+def test_every_sign_is_seen_through(spark):
+    # Made-up insults; clean texts never hold them.
+    insults = "disgusting idiot bigot coward useless blockhead".split()
+    texts = [(n, sentence(n) + " you " + (insults[n // 4 % 6] if n % 4 == 0 else "friend")) for n in range(1200)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    model = toxicity.train_toxicity_model(docs, docs.select("doc_id", (F.col("doc_id") % 4 == 0).cast("int").alias("toxic")))
+    disguised = ("dis9usting idi07 idi0t 1diot us3less cow4rd u5eless idio7 8igot bi9ot cow@rd u$eless id!ot id|ot idio+ "
+                 "blo(khead idiot! (idiot) 1d10t!").split()
+    plain = "stone7 (paper) river! market24 tower+ $100 a+b 18+".split()
+    tried = [(n, f"{sentence(n)} {word} here") for n, word in enumerate(disguised + plain)]
+    score = {row.doc_id: row.score for row in toxicity.score_toxicity(spark.createDataFrame(tried, "doc_id long, text string"), model).collect()}
+    assert [word for n, word in enumerate(disguised + plain) if score[n] >= 0.3] == disguised
+
+
 def test_edited_texts_and_likeness(spark, docs, rows):
     got = {row.doc_id: row for row in spot_signatures.fingerprint_edits(docs, 4).collect()}
     for (doc_id, text, *_), (_, following, *_) in zip(rows, rows[1:] + rows[:1]):
