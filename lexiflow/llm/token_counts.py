@@ -108,9 +108,9 @@ def _places(tokenizer, raw: bytes, piece: int, is_last: bool, piece_bytes: int,
     begin = int(whole[0]) if len(whole) else 0
     text = raw[begin:].decode(errors="ignore")
     encoding = tokenizer.encode(text, add_special_tokens=False)
-    words = np.array(encoding.word_ids, np.int64)
+    words, offsets = np.array(encoding.word_ids, np.int64), encoding.offsets
     token = np.flatnonzero(np.append(True, words[1:] != words[:-1]))[:len(words)]  # first tokens of words
-    starts = np.array([encoding.offsets[n][0] for n in token.tolist()], np.int64)
+    starts = np.array([offsets[n][0] for n in token.tolist()], np.int64)
     sure = starts <= len(text) - ahead if not is_last else np.ones(len(starts), bool)
     token, at = token[sure], whole[starts[sure]] + piece * piece_bytes
     joints = []
