@@ -7,21 +7,25 @@ fitted from per-fold aggregates (training statistics = totals minus the held-out
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexiflow.operators.metrics import roc_auc
 from lexiflow.operators.ordering import average_ranks
+from lexiflow.session import materialize
 from lexiflow.sources.tables import unique_scores
 
 BASE_MODELS = ["lr_cnt", "lr_tfidf", "lr_lemma", "rf_lsa", "mlp_lsa"]
 # Fixed blend weights in model order (lr_cnt, lr_tfidf, lr_lemma, rf_lsa, mlp_lsa).
 SCORE_WEIGHTS = [2.0, 3.0, 1.5, 1.0, 1.5]
 RANK_WEIGHTS = [2.0, 1.5, 1.5, 1.0, 3.0]
+SEARCH_BINS = 2000
 
 
 def score_matrix(fold_scores: DataFrame, models: Sequence[str] = BASE_MODELS, with_ranks: bool = False) -> DataFrame:
@@ -236,54 +240,134 @@ def linear_blend_report(matrix: DataFrame, models: Sequence[str] = BASE_MODELS)
     return roc_auc(rows, "label", "value", ["kind", "kfold"]).groupBy("kind").agg(F.avg("auc").alias("auc"))
 
 
-def auc_search_weights(matrix: DataFrame, models: Sequence[str] = BASE_MODELS, step: float = 0.5,
-                       tolerance: float = 0.05) -> DataFrame:
-    """Per fold, weights maximising the training AUC of the weighted score sum, by coordinate search.
+def score_histograms(rows: DataFrame, models: Sequence[str], folds: Sequence[int], candidates: np.ndarray,
+                     bins: int = SEARCH_BINS) -> np.ndarray:
+    """Counts by fold, candidate, bin and label (0 or 1) of the weighted score sums of many candidate weights.
 
-    Each round evaluates, for every fold still searching, the current weights and each single-weight move of
-    +/- step: rows are expanded only to the folds they train (k - 1 per row) and the candidates of a round,
-    and AUC is computed per (fold, candidate) with the distributed exact AUC. The step halves when no move
-    helps, and a fold is done when its step is below `tolerance`. Returns kfold, w_<model>..., train_auc, valid_auc,
-    and a row with kfold NULL for the fold-averaged weights; every row helped to fit these, so they have no AUC.
+    One pass over `rows` judges all candidates. Each sum is put in one of `bins` equal parts of the range it can have
+    with scores from 0 to 1. Histograms of folds add up to that of any training set.
+    """
+    low, high = np.minimum(candidates, 0).sum(axis=1), np.maximum(candidates, 0).sum(axis=1)
+    scale = bins / np.where(high > low, high - low, 1)
+    shape = (len(folds), len(candidates), bins, 2)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(shape, np.int64).ravel()
+        for batch in batches:
+            fold, label, *scores = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+            sums = np.stack(scores, axis=1) @ candidates.T
+            bin_of = np.clip((sums - low) * scale, 0, bins - 1).astype(np.int64)
+            place = (np.searchsorted(folds, fold)[:, None] * len(candidates) + np.arange(len(candidates))) * bins + bin_of
+            total += np.bincount((place * 2 + label[:, None]).ravel(), minlength=len(total))
+        found = np.flatnonzero(total)
+        yield pa.record_batch({"place": found, "n": total[found]})
+
+    counts = rows.select("kfold", "label", *models).mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
+    out = np.zeros(shape, np.int64)
+    out.ravel()[counts["place"].to_numpy(np.int64)] = counts["n"].to_numpy(np.int64)
+    return out
+
+
+def histogram_auc(histograms: np.ndarray) -> np.ndarray:
+    """AUC of histograms (..., bin, label); pairs within a bin count half, and one class alone gives 0.5."""
+    negative, positive = histograms[..., 0].astype(float), histograms[..., 1].astype(float)
+    wins = (positive * (np.cumsum(negative, axis=-1) - negative / 2)).sum(axis=-1)
+    pairs = positive.sum(axis=-1) * negative.sum(axis=-1)
+    return np.where(pairs > 0, wins / np.maximum(pairs, 1), 0.5)
+
+
+def search_fold_weights(rows: DataFrame, models: Sequence[str], step: float = 0.5, tolerance: float = 0.05) -> dict[int, np.ndarray]:
+    """Per fold, weights with a high AUC of the weighted score sum on the other folds, by coordinate search.
+
+    Each round tries every single-weight move of +/- step for all folds in one pass over `rows` (stored, complete
+    score rows). The step halves when no move helps a fold, which is done when its step is below `tolerance`.
     """
-    models = list(models)
-    rows = complete_rows(matrix, models).select("kfold", "label", *models).cache()
     folds = sorted(r["kfold"] for r in rows.select("kfold").distinct().collect())
-    current = {f: np.ones(len(models)) for f in folds}
-    best_auc = {f: None for f in folds}
-    steps = {f: step for f in folds}
+    moves = np.concatenate([np.zeros((1, len(models))), np.eye(len(models)), -np.eye(len(models))])
+    current, steps = {f: np.ones(len(models)) for f in folds}, {f: step for f in folds}
     while searching := [f for f in folds if steps[f] >= tolerance]:
-        cands = {f: [current[f]] + [current[f] + d * steps[f] * np.eye(len(models))[j]
-                                    for j in range(len(models)) for d in (1.0, -1.0)] for f in searching}
-        entries = []
-        for f in searching:
-            for ci, w in enumerate(cands[f]):
-                entries.append(F.struct(F.lit(f).alias("train_fold"), F.lit(ci).alias("cand"),
-                                        weighted_sum(models, w).alias("s")))
-        expanded = rows.select("kfold", "label", F.inline(F.array(*entries))).filter(
-            F.col("train_fold") != F.col("kfold"))
-        aucs = roc_auc(expanded, "label", "s", ["train_fold", "cand"]).collect()
-        by_fold: dict[int, list] = {f: [(-1.0, 0, 0)] for f in searching}
-        for r in aucs:
-            by_fold[r["train_fold"]].append((r["auc"] if r["auc"] is not None else -1.0, -r["cand"], r["cand"]))
+        tried = {f: current[f] + steps[f] * moves for f in searching}
+        candidates = np.unique(np.concatenate(list(tried.values())), axis=0)
+        histograms = score_histograms(rows, models, folds, candidates)
         for f in searching:
-            best = max(by_fold[f])
-            best_auc[f] = best[0]
-            if best[2] == 0:
-                steps[f] /= 2.0
+            auc = histogram_auc(histograms.sum(axis=0) - histograms[folds.index(f)])
+            own = [int(np.flatnonzero((candidates == w).all(axis=1))[0]) for w in tried[f]]
+            best = int(np.argmax(auc[own]))  # the first is the present choice
+            if best == 0:
+                steps[f] /= 2
             else:
-                current[f] = cands[f][best[2]]
-    spark = matrix.sparkSession
-    mean_w = np.mean([current[f] for f in folds], axis=0)
-    fold_pred = by_fold_expr({f: weighted_sum(models, current[f]) for f in folds})
-    valid = roc_auc(rows.withColumn("_s", fold_pred), "label", "_s", ["kfold"]).withColumnRenamed("auc", "valid_auc")
-    schema = "kfold int, " + ", ".join(f"w_{m} double" for m in models) + ", train_auc double"
-    table = spark.createDataFrame(
-        [tuple([f] + [float(x) for x in current[f]] + [float(best_auc[f])]) for f in folds], schema)
-    table = table.join(valid, "kfold", "left")
-    avg_row = spark.createDataFrame(
-        [tuple([None] + [float(x) for x in mean_w] + [None, None])], schema + ", valid_auc double")
-    return table.unionByName(avg_row)
+                current[f] = tried[f][best]
+    return current
+
+
+def auc_search_weights(matrix: DataFrame, models: Sequence[str] = BASE_MODELS) -> DataFrame:
+    """Per fold, weights that maximise the training AUC of the weighted score sum, with exact AUCs.
+
+    Returns kfold, w_<model>..., train_auc, valid_auc, and a row with kfold NULL for the fold-averaged weights; every
+    row helped to fit these, so they have no AUC.
+    """
+    models = list(models)
+    rows = materialize(complete_rows(matrix, models).select("kfold", "label", *models))
+    weights = search_fold_weights(rows, models)
+    fits = F.array(*(F.struct(F.lit(f).alias("fold"), weighted_sum(models, w).alias("sum")) for f, w in weights.items()))
+    aucs = roc_auc(rows.select("label", F.inline(fits), (F.col("kfold") == F.col("fold")).alias("held_out")), "label", "sum", ["fold", "held_out"])
+    schema = "kfold int, " + ", ".join(f"w_{m} double" for m in models)
+    table = matrix.sparkSession.createDataFrame([(f, *map(float, w)) for f, w in weights.items()], schema)
+    for held_out, name in ((False, "train_auc"), (True, "valid_auc")):
+        own = aucs.filter(F.col("held_out") == held_out).select(F.col("fold").alias("kfold"), F.col("auc").alias(name))
+        table = table.join(own, "kfold", "left")
+    average = (None, *map(float, np.mean(list(weights.values()), axis=0)), None, None) if weights else None
+    return table.unionByName(matrix.sparkSession.createDataFrame([average] if average else [], table.schema))
+
+
+def learned_blend_report(matrix: DataFrame, models: Sequence[str] = BASE_MODELS) -> DataFrame:
+    """method, n, pooled_auc, fold_auc of the learned blends; each review is scored by a fit on the other folds.
+
+    linear: least squares with intercept; auc_optimized: the weights of `search_fold_weights` over the sum of their
+    sizes; boosted: `boosted_stacking`. fold_auc is the mean over the folds that hold both labels.
+    """
+    models = list(models)
+    rows = materialize(complete_rows(matrix, models).select("review_id", "kfold", "label", *models))
+    lines = {f: F.lit(float(c[0])) + weighted_sum(models, c[1:]) for f, c in least_squares_by_fold(rows, models).items()}
+    sums = {f: weighted_sum(models, w / max(np.abs(w).sum(), 1e-9)) for f, w in search_fold_weights(rows, models).items()}
+    if not lines:
+        return matrix.sparkSession.createDataFrame([], "method string, n bigint, pooled_auc double, fold_auc double")
+    methods = F.array(*(F.struct(F.lit(name).alias("method"), by_fold_expr(scores).alias("score"))
+                        for name, scores in (("linear", lines), ("auc_optimized", sums))))
+    boosted = boosted_stacking(rows, models).select("kfold", "label", F.lit("boosted").alias("method"), F.col("pred").alias("score"))
+    scores = materialize(rows.select("kfold", "label", F.inline(methods)).unionByName(boosted))
+    by_fold = roc_auc(scores, "label", "score", ["method", "kfold"]).groupBy("method").agg(F.avg("auc").alias("fold_auc"))
+    pooled = roc_auc(scores, "label", "score", ["method"]).withColumnRenamed("auc", "pooled_auc")
+    return scores.groupBy("method").agg(F.count(F.lit(1)).alias("n")).join(pooled, "method").join(by_fold, "method")
+
+
+def score_agreement(matrix: DataFrame, models: Sequence[str] = BASE_MODELS) -> DataFrame:
+    """model_a, model_b, n, pearson, spearman, disagree for each pair of models, over the reviews that both scored.
+
+    A correlation is NULL if a model's scores are all equal; disagree is the share of reviews that only one of the two
+    judges positive.
+    """
+    pairs = list(combinations(models, 2))
+    both = F.array(*(F.struct(F.lit(n).alias("pair"), F.nanvl(a, F.lit(None)).alias("a"), F.nanvl(b, F.lit(None)).alias("b"))
+                     for n, (a, b) in enumerate(pairs)))
+    rows = materialize(matrix.select(F.inline(both)).dropna())
+    ranked = average_ranks(average_ranks(rows, ["pair"], "a", "rank_a"), ["pair"], "b", "rank_b")
+    varied = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
+    found = ranked.groupBy("pair").agg(
+        F.count(F.lit(1)).alias("n"), F.when(varied, F.corr("a", "b")).alias("pearson"), F.when(varied, F.corr("rank_a", "rank_b")).alias("spearman"),
+        F.avg(((F.col("a") > 0.5) != (F.col("b") > 0.5)).cast("double")).alias("disagree"))
+    names = matrix.sparkSession.createDataFrame([(n, *pair) for n, pair in enumerate(pairs)], "pair int, model_a string, model_b string")
+    return names.join(F.broadcast(found), "pair", "left").select(
+        "model_a", "model_b", F.coalesce("n", F.lit(0)).alias("n"), "pearson", "spearman", "disagree")
+
+
+def misjudged_by_all(matrix: DataFrame, models: Sequence[str] = BASE_MODELS) -> DataFrame:
+    """review_id, label, n_models, mean_pred of the reviews that every model which scored them puts on the wrong side."""
+    preds = F.filter(F.array(*models), lambda p: p.isNotNull() & ~F.isnan(p))
+    rows = matrix.select("review_id", "label", preds.alias("preds")).filter((F.size("preds") > 0) & F.col("label").isNotNull())
+    wrong = rows.filter(F.forall("preds", lambda p: (p > 0.5) != (F.col("label") == 1)))
+    return wrong.select("review_id", "label", F.size("preds").alias("n_models"),
+                        (F.aggregate("preds", F.lit(0.0), lambda total, p: total + p) / F.size("preds")).alias("mean_pred"))
 
 
 def boosted_stacking(matrix: DataFrame, models: Sequence[str] = BASE_MODELS, seed: int = 42,

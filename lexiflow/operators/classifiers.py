@@ -125,13 +125,12 @@ def dense_logistic_oof(docs: DataFrame, vector: str, max_iter: int = 200, invers
     return run_folds(folds, fit_and_score)
 
 
-def lsa_oof(docs: DataFrame, tokens: str, max_features: int, k: int, make_classifier: Callable[[int], object],
-            scale: bool = False) -> DataFrame:
-    """review_id, kfold, label, pred from a classifier on k uncentred SVD components of TF-IDF, with the
-    vocabulary, IDF and SVD basis fitted on the training folds only."""
-    from pyspark.ml.feature import StandardScaler
-    from pyspark.ml.functions import array_to_vector, vector_to_array
+def fold_components(docs: DataFrame, tokens: str, max_features: int, k: int) -> DataFrame:
+    """fit, review_id, kfold, label, components: every row on the k uncentred SVD components of each fold's TF-IDF.
 
+    `fit` is the fold left out: vocabulary, IDF and SVD basis come from the other folds only. Components stand in
+    order of their singular values.
+    """
     from lexiflow.operators.lsa import fit_lsa, project
 
     docs = materialize(docs.select("review_id", "kfold", "label", tokens))
@@ -140,27 +139,40 @@ def lsa_oof(docs: DataFrame, tokens: str, max_features: int, k: int, make_classi
     sizes = {r["kfold"]: r["count"] for r in docs.groupBy("kfold").count().collect()}
     total = sum(sizes.values())
 
-    def fit_and_score(f: int) -> DataFrame:
+    def fit_basis(f: int) -> DataFrame:
         vocab = fold_vocabulary(stats, f, max_features)
-        n_train = total - sizes[f]
-        idf = FT.idf_values([d for _, d in vocab], n_train)
+        idf = FT.idf_values([d for _, d in vocab], total - sizes[f])
         vectors = PipelineModel(FT.vector_stages([t for t, _ in vocab], tokens, idf)).transform(docs)
         vectors = materialize(vectors.select("review_id", "kfold", "label", "features"))
         basis = fit_lsa(vectors.filter(F.col("kfold") != f), k)
-        comps = project(vectors, basis, out="_lsa").select(
-            "review_id", "kfold", "label", F.col("label").cast("double").alias("_y"),
-            array_to_vector("_lsa").alias("_x"))
-        stages = []
-        feats = "_x"
-        if scale:
-            stages.append(StandardScaler(inputCol="_x", outputCol="_xs", withMean=True, withStd=True))
-            feats = "_xs"
-        clf = make_classifier(basis.shape[1]).setFeaturesCol(feats).setLabelCol("_y")
-        model = Pipeline(stages=stages + [clf]).fit(comps.filter(F.col("kfold") != f))
-        return model.transform(comps.filter(F.col("kfold") == f)).select(
+        return project(vectors, basis, out="components").select(F.lit(f).alias("fit"), "review_id", "kfold", "label", "components")
+
+    return run_folds(folds, fit_basis, threads=2)
+
+
+def classify_components(rows: DataFrame, make_classifier: Callable[[int], object], scale: bool = False) -> DataFrame:
+    """review_id, kfold, label, pred of a classifier on the stored rows of `fold_components`."""
+    from pyspark.ml.feature import StandardScaler
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+
+    def fit_and_score(f: int) -> DataFrame:
+        own = rows.filter(F.col("fit") == f).select("review_id", "kfold", "label", F.col("label").cast("double").alias("_y"),
+                                                    array_to_vector("components").alias("_x"))
+        stages = [StandardScaler(inputCol="_x", outputCol="_xs", withMean=True, withStd=True)] if scale else []
+        width = own.select("_x").first()[0].size
+        classifier = make_classifier(width).setFeaturesCol("_xs" if scale else "_x").setLabelCol("_y")
+        model = Pipeline(stages=stages + [classifier]).fit(own.filter(F.col("kfold") != f))
+        return model.transform(own.filter(F.col("kfold") == f)).select(
             "review_id", "kfold", "label", vector_to_array("probability")[1].alias("pred"))
 
-    return run_folds(folds, fit_and_score, threads=2)
+    return run_folds(fold_ids(rows), fit_and_score, threads=2)
+
+
+def lsa_oof(docs: DataFrame, tokens: str, max_features: int, k: int, make_classifier: Callable[[int], object],
+            scale: bool = False) -> DataFrame:
+    """review_id, kfold, label, pred from a classifier on k uncentred SVD components of TF-IDF, all fitted on the
+    training folds only."""
+    return classify_components(materialize(fold_components(docs, tokens, max_features, k)), make_classifier, scale)
 
 
 class NaiveBayesTables:

@@ -12,7 +12,7 @@ from lexiflow.operators import blend as B
 from lexiflow.operators import history as H
 from lexiflow.operators.metrics import binary_cross_entropy_with_logits, binned_auc, clipped_logit
 from lexiflow.operators.ordering import average_ranks
-from lexiflow.sources.tables import read_table, unique_scores
+from lexiflow.sources.tables import read_table, unique_reviews, unique_scores
 
 
 def _scores(spark: SparkSession, root: str) -> DataFrame:
@@ -75,6 +75,22 @@ def auc_optimized_weights(spark: SparkSession, root: str) -> DataFrame:
     return B.auc_search_weights(B.score_matrix(_scores(spark, root)))
 
 
+def learned_blend_report(spark: SparkSession, root: str) -> DataFrame:
+    """AUC of the learned blends on reviews that their weights were not fitted on."""
+    return B.learned_blend_report(B.score_matrix(_scores(spark, root)))
+
+
+def model_score_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """How strongly the scores and ranks of each pair of base models agree."""
+    return B.score_agreement(B.score_matrix(_scores(spark, root)))
+
+
+def misjudged_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Reviews that every base model puts on the wrong side, with their text and rating: wrong labels and hard cases."""
+    reviews = unique_reviews(read_table(spark, root, "reviews").select("review_id", "movie_id", "rating", "review"))
+    return B.misjudged_by_all(B.score_matrix(_scores(spark, root))).join(reviews, "review_id", "left")
+
+
 def boosted_stacking(spark: SparkSession, root: str) -> DataFrame:
     """Out-of-fold predictions of a boosted-tree stack over the five model scores."""
     return B.boosted_stacking(B.score_matrix(_scores(spark, root)))
