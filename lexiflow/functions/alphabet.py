@@ -61,6 +61,12 @@ def char_ids(text: Column) -> Column:
     return F.transform(F.filter(F.split(text, ""), lambda c: c != ""), one)
 
 
+def decode_chars(ids: Column) -> Column:
+    """The text behind generator alphabet ids; the end marker gives no character."""
+    letters = F.lit(string.ascii_lowercase + string.ascii_uppercase + "'")
+    return F.array_join(F.transform(F.filter(ids, lambda i: i != END_ID), lambda i: F.substring(letters, i + 1, F.lit(1))), "")
+
+
 def symbol_order(symbol: Column) -> Column:
     """Tie-break order of generator symbols: a-z, A-Z, apostrophe, then the end marker."""
     code = F.ascii(symbol)

@@ -352,9 +352,13 @@ def score_agreement(matrix: DataFrame, models: Sequence[str] = BASE_MODELS) -> D
                      for n, (a, b) in enumerate(pairs)))
     rows = materialize(matrix.select(F.inline(both)).dropna())
     ranked = average_ranks(average_ranks(rows, ["pair"], "a", "rank_a"), ["pair"], "b", "rank_b")
-    varied = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
+
+    def correlation(a: str, b: str) -> Column:
+        varied = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
+        return F.when(varied, F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b)))
+
     found = ranked.groupBy("pair").agg(
-        F.count(F.lit(1)).alias("n"), F.when(varied, F.corr("a", "b")).alias("pearson"), F.when(varied, F.corr("rank_a", "rank_b")).alias("spearman"),
+        F.count(F.lit(1)).alias("n"), correlation("a", "b").alias("pearson"), correlation("rank_a", "rank_b").alias("spearman"),
         F.avg(((F.col("a") > 0.5) != (F.col("b") > 0.5)).cast("double")).alias("disagree"))
     names = matrix.sparkSession.createDataFrame([(n, *pair) for n, pair in enumerate(pairs)], "pair int, model_a string, model_b string")
     return names.join(F.broadcast(found), "pair", "left").select(

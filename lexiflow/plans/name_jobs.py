@@ -10,7 +10,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lexiflow.functions.alphabet import CLASSIFIER_ALPHABET, GENERATOR_ALPHABET, fold_to_alphabet
+from lexiflow.functions.alphabet import CLASSIFIER_ALPHABET, GENERATOR_ALPHABET, decode_chars, fold_to_alphabet
 from lexiflow.functions.text import trim_white_space
 from lexiflow.operators import charmodel
 from lexiflow.operators.folds import random_holdout
@@ -59,6 +59,12 @@ def next_char_examples(spark: SparkSession, root: str) -> DataFrame:
     return charmodel.next_char_examples(generator_names(spark, root)).select("category", "line_no", "input", "target")
 
 
+def decode_character_ids(spark: SparkSession, root: str) -> DataFrame:
+    """category, line_no, name, rest: what a character model read and was to answer, as text."""
+    examples = next_char_examples(spark, root)
+    return examples.select("category", "line_no", decode_chars(F.col("input")).alias("name"), decode_chars(F.col("target")).alias("rest"))
+
+
 def char_model_counts(spark: SparkSession, root: str) -> DataFrame:
     """category, context (up to two characters), next (character or <EOS>), n."""
     return charmodel.context_counts(generator_names(spark, root))

@@ -32,6 +32,25 @@ def word_vector_report(spark: SparkSession, root: str) -> DataFrame:
     return skipped_line_counts(read_table(spark, root, "vector_lines"))
 
 
+def embedding_coverage(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """file, words, words_covered, occurrences, occurrences_covered: how much of the reviews each vector file knows.
+
+    The words that a file lacks are stored with their counts (file, token, n).
+    """
+    lines = read_table(spark, root, "vector_lines")
+    files = [row.file for row in lines.select("file").distinct().orderBy("file").collect()]  # a few files
+    occurrences = filtered_reviews(spark, root).select(F.explode("tokens").alias("token"))
+    words = occurrences.groupBy("token").agg(F.count(F.lit(1)).alias("n"))
+    known_by = parse_vector_lines(lines).groupBy("token").agg(F.collect_set("file").alias("files"))
+    per_file = F.array(*(F.struct(F.lit(f).alias("file"), F.coalesce(F.array_contains("files", f), F.lit(False)).alias("covered")) for f in files))
+    rows = materialize(words.join(known_by, "token", "left").select("token", "n", F.inline(per_file)))
+    rows.filter(~F.col("covered")).select("file", "token", "n").write.parquet(out_dir or scratch_path(spark, "uncovered-words"))
+    found = rows.groupBy("file").agg(
+        F.count(F.lit(1)).alias("words"), F.sum(F.col("covered").cast("long")).alias("words_covered"), F.sum("n").alias("occurrences"),
+        F.sum(F.when(F.col("covered"), F.col("n")).otherwise(0)).alias("occurrences_covered"))
+    return spark.createDataFrame([(f,) for f in files], "file string").join(found, "file", "left").na.fill(0)
+
+
 def crawl_vectors(spark: SparkSession, root: str) -> DataFrame:
     """token, vector of the crawl file, parsed once and checkpointed: jobs size-check it, then join it."""
     return materialize(read_word_vectors(spark, root).filter(F.col("file") == CRAWL_FILE).select("token", "vector"))
