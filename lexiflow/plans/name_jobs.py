@@ -15,7 +15,7 @@ from lexiflow.functions.text import trim_white_space
 from lexiflow.operators import charmodel
 from lexiflow.operators.folds import random_holdout
 from lexiflow.operators.metrics import log_sum_exp
-from lexiflow.session import scratch_path
+from lexiflow.session import materialize, scratch_path
 from lexiflow.sources.tables import read_table
 
 HOLDOUT_SIZE = 500
@@ -70,6 +70,23 @@ def char_model_counts(spark: SparkSession, root: str) -> DataFrame:
     return charmodel.context_counts(generator_names(spark, root))
 
 
+def name_context_search(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """category, context_length, names, symbols, loss, perplexity, chosen: how far back the name generator should look.
+
+    Each category's model is stored with contexts of up to its chosen length (category, context, next, n); start marks
+    before a name are left out of the stored contexts, so that `charmodel.generate` can use it.
+    """
+    losses, counts = charmodel.context_losses(generator_names(spark, root).select("category", "name").distinct())
+    losses = materialize(losses)
+    chosen = losses.filter("chosen").select("category", "context_length")  # a row for each category
+    model = counts.join(F.broadcast(chosen), "category").filter(F.col("length") <= F.greatest("context_length", F.lit(1)))
+    at_start = F.col("context").contains(charmodel.START_MARK)
+    kept = model.filter(~at_start & (F.length("context") > 0) | (F.col("context") == charmodel.START_MARK))
+    kept.select("category", F.replace("context", F.lit(charmodel.START_MARK), F.lit("")).alias("context"), "next", "n").write.parquet(
+        out_dir or scratch_path(spark, "character-models"))
+    return losses
+
+
 def generate_names(spark: SparkSession, root: str, max_len: int = 10) -> DataFrame:
     """Each category's capital-letter seeds completed greedily: category, seed, name."""
     names = generator_names(spark, root)

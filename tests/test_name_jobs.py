@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import collections
+import math
 import unicodedata
 
+import pytest
 from pyspark.sql import functions as F
 
 from lexiflow.functions.alphabet import CLASSIFIER_ALPHABET, GENERATOR_ALPHABET, fold_to_alphabet
@@ -103,3 +105,50 @@ def test_category_list_is_saved_with_the_names(spark, sf0001):
     folder = scratch_path(spark, "names")
     named = {(row.category, row.category_id) for row in read_category_names(spark, sf0001, folder).collect()}
     assert named == {tuple(row) for row in spark.read.parquet(f"{folder}/categories").collect()}
+
+
+def test_context_length_is_judged_on_other_names(spark, tmp_path):
+    names = {"x": ["Anna", "Anno", "Hanna", "Bob"], "single": ["Al"]}
+    frame = spark.createDataFrame([(c, n) for c, own in names.items() for n in own], "category string, name string")
+    losses, _ = charmodel.context_losses(frame, 5)
+    got = {(row.category, row.context_length): row for row in losses.collect()}
+    assert len(got) == 12
+
+    def events(name, k):
+        symbols = ["^"] * k + list(name) + ["<EOS>"]
+        return [("".join(symbols[n:n + k]), symbols[n + k]) for n in range(len(name) + 1)]
+
+    for category, own in names.items():
+        want = []
+        for k in range(6):
+            total = 0.0
+            for name in own:
+                for place in range(len(name) + 1):
+                    chance = 1 / 54
+                    for length in range(k + 1):
+                        context, symbol = events(name, length)[place]
+                        others = [event for other in own if other != name for event in events(other, length)]
+                        chance = (others.count((context, symbol)) + chance) / (sum(c == context for c, _ in others) + 1)
+                    total -= math.log(chance)
+            want.append(total / sum(len(name) + 1 for name in own))
+        assert [got[category, k].loss for k in range(6)] == pytest.approx(want)
+        assert [k for k in range(6) if got[category, k].chosen] == [next(k for k in range(6) if want[k] <= min(want) + 1e-9)]
+    assert got["single", 3].loss == pytest.approx(math.log(54))
+
+
+def test_generation_looks_as_far_back_as_the_model(spark):
+    names = spark.createDataFrame([("x", "abcab"), ("x", "abcab"), ("x", "cabd"), ("x", "cabd"), ("x", "cabd")], "category string, name string")
+    seeds = spark.createDataFrame([("x", "abcab"), ("x", "zz")], "category string, seed string")
+    for order, want in ((3, "abcabd"), (5, "abcab")):  # 'cab' is mostly followed by d, 'abcab' always by the end
+        got = {row.seed: row.name for row in charmodel.generate(seeds, charmodel.context_counts(names, order=order), 4).collect()}
+        assert got == {"abcab": want, "zz": "zz"}
+    endless = charmodel.generate(seeds.limit(1), charmodel.context_counts(names, order=3), 2, break_on_eos=False).first().name
+    assert endless == "abcabd<EOS>"
+
+
+def test_stored_models_generate_names(spark, sf0001, tmp_path):
+    losses = J.name_context_search(spark, sf0001, str(tmp_path / "models"))
+    assert losses.filter("chosen").count() == losses.select("category").distinct().count()
+    model = spark.read.parquet(str(tmp_path / "models"))
+    seeds = model.select("category").distinct().withColumn("seed", F.lit("S"))
+    assert charmodel.generate(seeds, model).filter("length(name) > 1").count() > 0
