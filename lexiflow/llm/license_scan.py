@@ -2,7 +2,7 @@
 
 Every run of two words of every document is joined to the places of such runs in the templates. Hits of one
 template whose document place minus template place is equal lie on a diagonal; diagonals a few words apart (a word
-put in or left out) are merged, and a match holds if enough of the template's runs are found.
+put in or left out) are merged, and a match holds if enough different places of the template are found on them.
 """
 
 from __future__ import annotations
@@ -48,7 +48,12 @@ def _word_pairs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def template_places(spark: SparkSession, phrases=PHRASES, texts=TEXTS) -> DataFrame:
-    """Where each pair of words stands in the templates: pair, template, place. One row for each word, about."""
+    """Where each pair of words stands in the templates: pair, template, place. One row for each word, about.
+
+    A template has 65 words at most, as the places found are kept as bits.
+    """
+    if longest := [words for words, _ in (*phrases, *texts) if len(words.split()) > 65]:
+        raise ValueError(f"a template is too long: {longest[0][:60]}")
     rows = [(_HEADER, -1, 0)]
     for template, (words, _) in enumerate((*phrases, *texts)):
         raw = np.frombuffer(words.encode(), np.uint8)
@@ -88,17 +93,17 @@ def scan_licenses(docs: DataFrame, phrases=PHRASES, texts=TEXTS) -> DataFrame:
                                   "template int, label string, pairs int, whole boolean")
     header = F.col("template") < 0
     diagonals = hits.groupBy("row", "template", F.when(header, 0).otherwise(F.col("word") - F.col("place")).alias("diagonal")).agg(
-        F.count("*").alias("votes"), F.max("doc_id").alias("doc_id"), F.max(F.when(header, F.col("word"))).alias("n_words"))
+        F.bit_or(F.when(~header, F.expr("shiftleft(1L, place)"))).alias("places"), F.max("doc_id").alias("doc_id"), F.max(F.when(header, F.col("word"))).alias("n_words"))
     named = diagonals.join(F.broadcast(names), "template", "left").filter(
-        header | ~F.col("whole") | (F.col("votes") == F.col("pairs")))
+        header | ~F.col("whole") | (F.bit_count("places") == F.col("pairs")))
     # A phrase has to stand whole on its diagonal; texts may go on along a diagonal near by.
     along = Window.partitionBy("row", "template").orderBy("diagonal")
     breaks = F.coalesce((F.col("diagonal") - F.lag("diagonal").over(along) > NEIGHBOURS) | F.col("whole"), F.lit(True))
     spans = named.withColumn("breaks", breaks.cast("int")).withColumn("span", F.sum("breaks").over(along)).groupBy(
         "row", "template", "span", "label", "pairs", "whole").agg(
-        F.sum("votes").alias("votes"), F.min("diagonal").alias("first_word"), F.max("doc_id").alias("doc_id"),
+        F.bit_or("places").alias("places"), F.min("diagonal").alias("first_word"), F.max("doc_id").alias("doc_id"),
         F.max("n_words").alias("n_words"))
-    coverage = F.least(F.lit(1.0), F.col("votes") / F.greatest("pairs", F.lit(1)))
+    coverage = F.least(F.lit(1.0), F.bit_count("places") / F.greatest("pairs", F.lit(1)))
     verified = spans.withColumn("coverage", coverage).filter(header | (F.col("coverage") >= COVERAGE))
     base, found = F.when(F.col("whole"), F.col("first_word")), ~header
     return verified.groupBy("row").agg(

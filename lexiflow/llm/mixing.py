@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lexiflow.llm.text_arrays import free_name
 from lexiflow.operators.sizing import broadcast_if_small
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -103,7 +104,9 @@ def mix_documents(docs: DataFrame, weights: Sequence[float] = SOURCE_WEIGHTS, se
 def mixed_texts(docs: DataFrame, **options) -> DataFrame:
     """The documents of the mix, with the columns of `docs`: a document taken twice stands there twice, and one
     taken in part keeps the words taken, with the white space before each. n_chars follows the text."""
-    columns = docs.columns
+    columns, given = docs.columns, free_name("given_size", docs.columns)
+    if "size" in columns:  # a column of that name stays as it is
+        docs = docs.withColumn(given, F.col("size"))
     mix = mix_documents(docs.withColumn("size", word_count(F.col("text"))), **options)
     whole = F.transform(F.when(F.col("whole") > 0, F.sequence(F.lit(1), F.col("whole").cast("int"))).otherwise(
         F.array().cast("array<int>")), lambda _: F.struct(F.lit(0).cast("long").alias("first"), F.col("size").alias("last")))
@@ -113,4 +116,4 @@ def mixed_texts(docs: DataFrame, **options) -> DataFrame:
         F.array_join(F.slice(words, (F.col("run.first") + 1).cast("int"), (F.col("run.last") - F.col("run.first")).cast("int")), ""))
     out = copies.select(F.col("document"), text.alias("text"))
     fresh = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
-    return out.select(*[fresh.get(name, F.col("document").getField(name)).alias(name) for name in columns])
+    return out.select(*[fresh.get(name, F.col("document").getField(given if name == "size" else name)).alias(name) for name in columns])

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexiflow.llm.text_arrays import RangeHashes, mix, text_slices
+from lexiflow.llm.text_arrays import RangeHashes, free_name, mix, text_slices
 
 LENGTH = 50
 ANCHOR_BYTES = 20
@@ -280,7 +280,7 @@ def _search_block(length: int):
 
 def _cut_texts(docs: DataFrame, length: int, hot_spans: int, as_text: bool) -> DataFrame:
     """document, n_removed, n_spans and what is left: bytes, or text without the characters that a cut went through."""
-    others = F.struct(*[docs[name] for name in docs.columns if name != "text"], F.col("text").isNotNull().alias("has_text"))
+    others = F.struct(*[docs[name] for name in docs.columns if name != "text"], F.col("text").isNotNull().alias(free_name("has_text", docs.columns)))
     text, doc_id = F.coalesce("text", F.lit("")), F.coalesce(F.col("doc_id").cast("long"), F.lit(-2**63))
     rows = docs.select(F.xxhash64(doc_id, text).alias("key"), doc_id.alias("doc_id"), text.alias("text"), others.alias("document"))
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -325,7 +325,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, hot_spans: i
 
     Texts are UTF-8 bytes, NULL is empty, and passages never cross documents. They are judged on the texts as
     given. `kept` is what is left, as bytes (a cut may fall inside a character); `n_spans` counts the maximal
-    removed ranges. `document` holds the row's other columns, whatever their names, and has_text. Rows of one doc_id
+    removed ranges. `document` holds the row's other columns, whatever their names, and has_text (with underscores after it if that is taken). Rows of one doc_id
     remove nothing from each other, and a NULL doc_id comes before all others. An empty table gives no rows. Anchors
     with more than `hot_spans` different texts are spread over the blocks passage by passage, with the same result.
     """
@@ -336,7 +336,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, hot_spans: i
 def without_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """The rows of `docs` with what is left of their texts; characters that a cut went through are dropped.
     n_chars, if there is such a column, follows the text, and NULL texts stay NULL."""
-    text = F.when(F.col("document.has_text"), F.col("kept"))
+    text = F.when(F.col("document").getField(free_name("has_text", docs.columns)), F.col("kept"))
     fresh = {"text": text, "n_chars": F.length(text).cast("long")}
     return _cut_texts(docs, length, HOT_SPANS, as_text=True).select(
         *[fresh[name] if name in fresh else F.col("document").getField(name) for name in docs.columns]).toDF(*docs.columns)

@@ -49,6 +49,14 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
     pa.default_memory_pool().release_unused()
 
 
+def free_name(name: str, columns: Iterable[str]) -> str:
+    """`name`, with as many underscores after it as it takes to be none of `columns`."""
+    taken = {column.lower() for column in columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def word_bounds(data: np.ndarray, offsets: np.ndarray, kind: np.ndarray = NOT_SPACE
                 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts and ends of the maximal runs of `kind` bytes, never across texts, and for each text the number of

@@ -200,6 +200,20 @@ def test_license_phrases_and_changed_texts(spark):
     assert got[3]["base_labels"] == "" and got[3]["labels"] == "mit"
 
 
+def test_repeated_words_are_no_license(spark):
+    texts = ["this work " * 5, "you may not use the license " * 9, "This work is licensed under a Creative Commons", "mit license mit license"]
+    got = license_scan.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [(row.labels, row.n_base) for row in got] == [("", 0), ("", 0), ("cc-by", 0), ("mit", 2)]
+
+
+def test_stages_keep_columns_whatever_their_names(spark):
+    rows = [(n, sentence(n, 80), "a", f"size {n}", f"flag {n}", 5) for n in range(6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, size string, has_text string, given_size long")
+    for out in (suffix_dedup.without_repeated_passages(docs), mixing.mixed_texts(docs)):
+        assert out.columns == docs.columns
+        assert {tuple(row)[3:] for row in out.collect()} == {row[3:] for row in rows}
+
+
 def test_languages_and_texts_without_letters(spark):
     german, spanish = "der die und nicht schön über straße", "los una que niño años español"
     random = np.random.default_rng(1)
