@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexiflow.operators.metrics import roc_auc
-from lexiflow.operators.ordering import average_ranks
+from lexiflow.operators.ordering import average_ranks, prefix_offsets
 from lexiflow.session import materialize
 from lexiflow.sources.tables import unique_scores
 
@@ -374,6 +374,58 @@ def misjudged_by_all(matrix: DataFrame, models: Sequence[str] = BASE_MODELS) ->
                         (F.aggregate("preds", F.lit(0.0), lambda total, p: total + p) / F.size("preds")).alias("mean_pred"))
 
 
+def leaked_copy_effect(matrix: DataFrame, texts: DataFrame, models: Sequence[str] = BASE_MODELS) -> DataFrame:
+    """model, n, n_leaked, auc, auc_without: each model's AUC with and without reviews that have a copy in another fold.
+
+    `texts` has review_id and tokens. Reviews with the same tokens are copies; those without tokens have none.
+    """
+    digest = F.sha2(F.array_join("tokens", " "), 256)
+    rows = materialize(matrix.join(texts.filter(F.size("tokens") > 0).select("review_id", digest.alias("digest")), "review_id", "left"))
+    leaked = rows.filter(F.col("digest").isNotNull()).groupBy("digest").agg((F.min("kfold") < F.max("kfold")).alias("leaked")).filter("leaked")
+    preds = F.array(*(F.struct(F.lit(m).alias("model"), F.nanvl(m, F.lit(None)).alias("pred")) for m in models))
+    scores = materialize(rows.join(leaked, "digest", "left").select("label", F.coalesce("leaked", F.lit(False)).alias("leaked"), F.inline(preds))
+                         .filter(F.col("pred").isNotNull()))
+    sizes = scores.groupBy("model").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("leaked").cast("long")).alias("n_leaked"))
+    without = roc_auc(scores.filter(~F.col("leaked")), "label", "pred", ["model"]).withColumnRenamed("auc", "auc_without")
+    names = matrix.sparkSession.createDataFrame([(m,) for m in models], "model string")
+    return names.join(sizes, "model", "left").na.fill(0).join(roc_auc(scores, "label", "pred", ["model"]), "model", "left").join(without, "model", "left")
+
+
+def blend_gains(matrix: DataFrame, models: Sequence[str] = BASE_MODELS) -> DataFrame:
+    """blend, model, n, auc_blend, auc_model, gain, std_error, z: whether each fixed blend beats each model.
+
+    A review's place is the share of reviews of the other label that a method puts on the right side of it (ties count
+    half); its mean is the AUC. Places under two methods are compared review by review, which gives the standard error
+    of the gain (DeLong et al., 1988). Only reviews with all scores count. `matrix` must carry rank columns.
+    """
+    missing = F.lit(False)
+    for m in models:
+        missing = missing | F.isnan(m)
+    rows = complete_rows(matrix, models).filter(~missing)
+    scores = materialize(method_scores(rows, models).withColumn("score", F.round("score", 9)))
+    per_score = materialize(scores.groupBy("method", "score").agg(F.sum((F.col("label") == 1).cast("long")).alias("pos"),
+                                                                  F.sum((F.col("label") == 0).cast("long")).alias("neg")))
+    ranked = prefix_offsets(per_score, ["method"], [F.col("score")], ["score"], "neg", "neg_before")
+    ranked = prefix_offsets(ranked, ["method"], [F.col("score")], ["score"], "pos", "pos_before")
+    totals = per_score.groupBy("method").agg(F.sum("pos").alias("p"), F.sum("neg").alias("n"))
+    place = F.when(F.col("label") == 1, F.try_divide(F.col("neg_before") + F.col("neg") / 2, "n")).otherwise(
+        F.try_divide(F.col("p") - F.col("pos_before") - F.col("pos") / 2, "p"))
+    placed = scores.join(ranked, ["method", "score"]).join(F.broadcast(totals), "method").select("review_id", "label", "method", place.alias("place"))
+    blends = ("mean", "weighted", "rank", "weighted_rank")
+    wide = placed.groupBy("review_id", "label").agg(*(F.max(F.when(F.col("method") == m, F.col("place"))).alias(m) for m in (*models, *blends)))
+    pairs = F.array(*(F.struct(F.lit(b).alias("blend"), F.lit(m).alias("model"), F.col(b).alias("one"), F.col(m).alias("other"))
+                      for b in blends for m in models))
+    by_label = wide.select("label", F.inline(pairs)).groupBy("blend", "model").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(F.when(F.col("label") == 1, F.col("one"))).alias("auc_blend"),
+        F.avg(F.when(F.col("label") == 1, F.col("other"))).alias("auc_model"),
+        *(F.count(F.when(F.col("label") == v, 1)).alias(f"_n{v}") for v in (0, 1)),
+        *(F.var_samp(F.when(F.col("label") == v, F.col("one") - F.col("other"))).alias(f"_v{v}") for v in (0, 1)))
+    error = F.when((F.col("_n0") > 1) & (F.col("_n1") > 1), F.sqrt(F.try_divide("_v1", "_n1") + F.try_divide("_v0", "_n0")))
+    gain = F.col("auc_blend") - F.col("auc_model")
+    return by_label.select("blend", "model", "n", "auc_blend", "auc_model", gain.alias("gain"), error.alias("std_error")).withColumn(
+        "z", F.when(F.col("std_error") >= 1e-12, F.try_divide("gain", "std_error")))
+
+
 def boosted_stacking(matrix: DataFrame, models: Sequence[str] = BASE_MODELS, seed: int = 42,
                      max_iter: int = 50, max_depth: int = 3) -> DataFrame:
     """review_id, kfold, label, pred: a gradient-boosted tree stack of the model scores, fitted per fold.

@@ -1,38 +1,17 @@
-"""Batch feature extraction with an encoder over padded id sequences.
+"""Batch feature extraction with a caller's encoder over padded id sequences.
 
 `extract_features` wraps any model factory with MLlib's `predict_batch_udf`: the factory runs once per Python
-worker, and rows reach it in Arrow batches as (batch, length) id and mask arrays. `mean_embedding_encoder`
-is a small deterministic encoder for when no pretrained model is supplied: a seeded random embedding per id,
-averaged over the unmasked positions and passed through tanh, standing in for a first-position hidden state.
+worker, and rows reach it in Arrow batches as (batch, length) id and mask arrays.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-import numpy as np
 from pyspark.sql import Column
 from pyspark.sql.types import ArrayType, FloatType
 
 
-def mean_embedding_encoder(vocab_size: int, dim: int = 32, seed: int = 13) -> Callable[[], Callable]:
-    def make_predict_fn():
-        rng = np.random.default_rng(seed)
-        table = rng.standard_normal((vocab_size, dim)).astype(np.float32) / np.sqrt(dim)
-        proj = rng.standard_normal((dim, dim)).astype(np.float32) / np.sqrt(dim)
-
-        def predict(ids: np.ndarray, mask: np.ndarray) -> np.ndarray:
-            ids = np.clip(ids.astype(np.int64), 0, vocab_size - 1)
-            m = mask.astype(np.float32)
-            summed = (table[ids] * m[..., None]).sum(axis=1)
-            mean = summed / np.maximum(m.sum(axis=1, keepdims=True), 1.0)
-            return np.tanh(mean @ proj)
-
-        return predict
-
-    return make_predict_fn
-
-
 def extract_features(input_ids: Column, attention_mask: Column, make_predict_fn: Callable, length: int,
                      batch_size: int = 256) -> Column:
     """A column of float arrays: the encoder's output for every row."""

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexiflow.functions.text import WHITE_SPACE
+from lexiflow.operators.embeddings import mean_max_by, vector_row_bytes, zeros
 from lexiflow.operators.sizing import broadcast_if_small
 from lexiflow.session import materialize
 
@@ -101,7 +102,8 @@ def encoder_inputs(docs: DataFrame, key: str, text: str, pieces: DataFrame, max_
     """key, input_ids, attention_mask, token_type_ids: [CLS], the first max_len - 2 piece ids, [SEP], then
     zeros to max_len."""
     sp = special_ids(pieces, ["[UNK]", "[CLS]", "[SEP]", "[PAD]"])
-    occ = docs.select(key, F.posexplode(basic_words(F.col(text))).alias("_pos", "word"))
+    # A word has at least one piece, so later words could not be among the pieces kept.
+    occ = docs.select(key, F.posexplode(F.slice(basic_words(F.col(text)), 1, max_len - 2)).alias("_pos", "word"))
     codes = broadcast_if_small(materialize(encode_words(occ, pieces, sp["[UNK]"])), CODE_ROW_BYTES)
     seq = (occ.join(codes, "word").groupBy(key)
            .agg(F.array_sort(F.collect_list(F.struct("_pos", "ids"))).alias("_s")))
@@ -118,6 +120,21 @@ def encoder_inputs(docs: DataFrame, key: str, text: str, pieces: DataFrame, max_
         F.array_repeat(F.lit(0), max_len).alias("token_type_ids"))
 
 
+def pooled_piece_vectors(docs: DataFrame, key: str, text: str, pieces: DataFrame, vectors: DataFrame, dim: int,
+                         out: str = "hidden") -> DataFrame:
+    """key, out: the mean, then the elementwise maximum, of pretrained vectors over all pieces of a whole text.
+
+    A piece that begins a word has the vector of its token in `vectors` (token, vector); continuations and pieces
+    without a vector are left out. Texts without any vector get zeros.
+    """
+    occ = docs.select(key, F.explode(basic_words(F.col(text))).alias("word"))
+    codes = materialize(encode_words(occ, pieces, special_ids(pieces, ["[UNK]"])["[UNK]"]))
+    known = pieces.join(vectors, F.col("piece") == F.col("token")).select("piece_id", "vector")
+    found = occ.join(broadcast_if_small(codes, CODE_ROW_BYTES), "word").select(key, F.explode("ids").alias("piece_id")).join(
+        broadcast_if_small(known, vector_row_bytes(dim)), "piece_id")
+    return docs.select(key).join(mean_max_by(found, key, "vector", dim, out), key, "left").withColumn(out, F.coalesce(out, zeros(2 * dim)))
+
+
 def decode(docs: DataFrame, key: str, ids: str, pieces: DataFrame, out: str = "text") -> DataFrame:
     """key, out: ids without [PAD], [CLS] and [SEP] mapped to pieces, space-joined, continuations merged."""
     drop = list(special_ids(pieces, ["[PAD]", "[CLS]", "[SEP]"]).values())

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexiflow.functions.text import tokenize_punct, tokens_or_empty
 from lexiflow.operators import blend as B
 from lexiflow.operators import history as H
 from lexiflow.operators.metrics import binary_cross_entropy_with_logits, binned_auc, clipped_logit
@@ -91,6 +92,18 @@ def misjudged_reviews(spark: SparkSession, root: str) -> DataFrame:
     return B.misjudged_by_all(B.score_matrix(_scores(spark, root))).join(reviews, "review_id", "left")
 
 
+def leaked_copy_effect(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each base model's AUC comes from reviews whose text also stands in the folds it learned from."""
+    reviews = unique_reviews(read_table(spark, root, "reviews").select("review_id", "review"))
+    texts = reviews.select("review_id", tokens_or_empty(tokenize_punct("review")).alias("tokens"))
+    return B.leaked_copy_effect(B.score_matrix(_scores(spark, root)), texts)
+
+
+def blend_gain_test(spark: SparkSession, root: str) -> DataFrame:
+    """AUC gain of each fixed blend over each base model, with its standard error."""
+    return B.blend_gains(B.score_matrix(_scores(spark, root), with_ranks=True))
+
+
 def boosted_stacking(spark: SparkSession, root: str) -> DataFrame:
     """Out-of-fold predictions of a boosted-tree stack over the five model scores."""
     return B.boosted_stacking(B.score_matrix(_scores(spark, root)))

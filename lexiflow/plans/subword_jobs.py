@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 from lexiflow.functions.text import sentiment_label, tokenize_punct, tokens_or_empty, trim_white_space
 from lexiflow.operators import classifiers as C
 from lexiflow.operators import subword as SW
-from lexiflow.operators.encoder import extract_features, mean_embedding_encoder
 from lexiflow.plans.feature_jobs import folded_reviews
 from lexiflow.plans.model_jobs import write_scores
+from lexiflow.plans.vector_jobs import DIM, crawl_vectors
 from lexiflow.sources.tables import read_table, unique_reviews
 
 MAX_LEN = 512
-EMOTION_LEN = 128
 EMOTION_LABELS = 6
 
 
@@ -35,18 +34,15 @@ def subword_decode(spark: SparkSession, root: str) -> DataFrame:
     return SW.decode(inputs, "review_id", "input_ids", read_table(spark, root, "wordpieces"))
 
 
-def _encoder(spark: SparkSession, root: str):
-    vocab = read_table(spark, root, "wordpieces").agg(F.max("piece_id")).first()[0] + 1
-    return mean_embedding_encoder(vocab)
+def _pretrained_features(spark: SparkSession, root: str, docs: DataFrame, key: str, text: str) -> DataFrame:
+    """key, hidden: pretrained vectors of the word-vector file pooled over the subwords of whole texts."""
+    return SW.pooled_piece_vectors(docs, key, text, read_table(spark, root, "wordpieces"), crawl_vectors(spark, root), DIM)
 
 
 def oof_encoder_classifier(spark: SparkSession, root: str) -> DataFrame:
-    """Out-of-fold logistic regression on encoder features of the subword-encoded reviews."""
+    """Out-of-fold logistic regression on pretrained vectors of the subword-encoded reviews."""
     folded = folded_reviews(spark, root)
-    inputs = SW.encoder_inputs(folded, "review_id", "review", read_table(spark, root, "wordpieces"), MAX_LEN)
-    feats = inputs.select("review_id", extract_features(F.col("input_ids"), F.col("attention_mask"),
-                                                        _encoder(spark, root), MAX_LEN).alias("_h"))
-    docs = folded.join(feats, "review_id").withColumn("hidden", F.transform("_h", lambda x: x.cast("double")))
+    docs = folded.join(_pretrained_features(spark, root, folded, "review_id", "review"), "review_id")
     return write_scores(spark, C.dense_logistic_oof(docs, "hidden", standardize=True), "encoder")
 
 
@@ -74,12 +70,9 @@ def emotion_shared_texts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def emotion_encoder_features(spark: SparkSession, root: str) -> DataFrame:
-    """post_id, split, label, hidden: the encoder's first-position vector for every post."""
+    """post_id, split, label, hidden: pretrained vectors pooled over the subwords of each whole post."""
     posts = _posts(spark, root)
-    inputs = SW.encoder_inputs(posts, "post_id", "text", read_table(spark, root, "wordpieces"), EMOTION_LEN)
-    feats = inputs.select("post_id", extract_features(F.col("input_ids"), F.col("attention_mask"),
-                                                      _encoder(spark, root), EMOTION_LEN).alias("hidden"))
-    return posts.select("post_id", "split", "label").join(feats, "post_id")
+    return posts.select("post_id", "split", "label").join(_pretrained_features(spark, root, posts, "post_id", "text"), "post_id")
 
 
 def emotion_classifier(spark: SparkSession, root: str) -> DataFrame:

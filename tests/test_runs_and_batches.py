@@ -108,6 +108,35 @@ def test_agreement_and_misjudged_reviews(spark):
     assert {tuple(row) for row in B.misjudged_by_all(frame, MODELS).select("review_id", "n_models").collect()} == {(1, 3), (2, 2), (7, 1)}
 
 
+def test_copies_in_other_folds(spark):
+    rows = [(1, 0, 1, 0.9), (2, 1, 1, 0.2), (3, 0, 0, 0.5), (4, 0, 0, 0.4), (5, 1, 1, None), (6, 1, 0, 0.1), (7, 2, 1, 0.6)]
+    frame = spark.createDataFrame(rows, "review_id long, kfold int, label int, m1 double").withColumn("m2", F.lit(None).cast("double"))
+    texts = spark.createDataFrame([(1, ["a"]), (2, ["b", "c"]), (5, ["b", "c"]), (3, ["d"]), (4, ["d"]), (6, []), (7, ["b", "c"])],
+                                  "review_id long, tokens array<string>")
+    got = {row.model: tuple(row)[1:] for row in B.leaked_copy_effect(frame, texts, ["m1", "m2"]).collect()}
+    assert got["m1"] == pytest.approx((6, 2, plain_auc([1, 1, 0, 0, 0, 1], [0.9, 0.2, 0.5, 0.4, 0.1, 0.6]), 1.0))
+    assert got["m2"] == (0, 0, None, None)
+
+
+def test_gains_of_blends_over_models(matrix):
+    frame, rows = matrix
+    ranks = rows[MODELS].rank()
+    joined = frame.join(frame.sparkSession.createDataFrame(ranks.rename(columns=lambda m: f"{m}_rank").assign(review_id=rows.review_id)), "review_id")
+    got = {(row.blend, row.model): row for row in B.blend_gains(joined, MODELS).collect()}
+    assert len(got) == 12
+
+    def places(score):
+        score, label = np.round(np.asarray(score, float), 9), rows.label.to_numpy()
+        return np.array([np.mean([(s > o) + (s == o) / 2 for o in score[label == 0]]) if own else np.mean([(o > s) + (o == s) / 2 for o in score[label == 1]])
+                         for s, own in zip(score, label)])
+
+    for blend, score in (("mean", rows[MODELS].mean(axis=1)), ("rank", ranks.mean(axis=1))):
+        one, other, label = places(score), places(rows.m2), rows.label == 1
+        d, row = one - other, got[blend, "m2"]
+        error = np.sqrt(d[label].var(ddof=1) / label.sum() + d[~label].var(ddof=1) / (~label).sum())
+        assert tuple(row)[2:] == pytest.approx((400, one[label].mean(), other[label].mean(), d[label].mean(), error, d[label].mean() / error))
+
+
 def test_full_vocabulary_fits_like_a_capped_one_that_holds_all_terms(spark):
     random = np.random.default_rng(2)
     words = [f"w{n}" for n in range(60)]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from lexiflow.operators import subword as SW
+from lexiflow.operators.encoder import extract_features
 from lexiflow.plans import subword_jobs as J
 
 
@@ -50,3 +51,19 @@ def test_decode_reencode_round_trip(spark, sf0001):
         assert b[k] == ids, k
         checked += 1
     assert checked > 10
+
+
+def test_pretrained_vectors_cover_whole_texts(spark):
+    pieces = _pieces(spark, [(7, "to"), (8, "token"), (9, "##izing"), (10, "!")])
+    vectors = spark.createDataFrame([("token", [2.0, 1.0]), ("to", [0.0, 3.0]), ("izing", [9.0, 9.0])], "token string, vector array<double>")
+    docs = spark.createDataFrame([(1, "Tokenizing! to"), (2, "!"), (3, None), (4, "! " * 600 + "token")], "id int, t string")
+    got = {r["id"]: r["hidden"] for r in SW.pooled_piece_vectors(docs, "id", "t", pieces, vectors, 2).collect()}
+    assert got == {1: [1.0, 2.0, 2.0, 3.0], 2: [0.0] * 4, 3: [0.0] * 4, 4: [2.0, 1.0, 2.0, 1.0]}
+
+
+def test_features_of_a_given_encoder(spark):
+    def make():
+        return lambda ids, mask: (ids * mask).sum(axis=1, keepdims=True).astype("float32")
+
+    rows = spark.createDataFrame([(1, [3, 4, 5], [1, 1, 0])], "id int, ids array<int>, mask array<int>")
+    assert rows.select(extract_features(F.col("ids"), F.col("mask"), make, 3)).first()[0] == [7.0]
