@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from lexiflow.functions.text import tokenize_punct, tokens_or_empty, with_bigrams
 from lexiflow.operators import classifiers as C
+from lexiflow.operators.backtest import naive_bayes_backtest
+from lexiflow.operators.metrics import roc_auc
 from lexiflow.operators.normalize import collect_rules, lemmatize, stem_text
 from lexiflow.plans.feature_jobs import folded_reviews
-from lexiflow.session import scratch_path
-from lexiflow.sources.tables import read_table, unique_reviews
+from lexiflow.session import materialize, scratch_path
+from lexiflow.sources.tables import clean_labelled_reviews, read_table, unique_reviews
 
 SCORE_COLUMNS = ["review_id", "kfold", "label", "pred"]
 
@@ -128,3 +130,18 @@ def pooled_auc(scores: DataFrame) -> float | None:
     from lexiflow.operators.metrics import roc_auc
 
     return roc_auc(scores, "label", "pred").first()["auc"]
+
+
+def retraining_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """quarter, n_train, n, accuracy, auc of a naive Bayes model refitted every quarter on the reviews received before.
+
+    Quarters follow the time of ingestion. Measures are NULL while the earlier reviews lack a label; reviews without a
+    time of ingestion belong to no quarter and are left out.
+    """
+    received = F.trunc(F.col("ingested_at").cast("date"), "quarter")
+    reviews = clean_labelled_reviews(read_table(spark, root, "reviews")).select(
+        "review_id", "label", received.alias("quarter"), tokenize_punct("review").alias("tokens")).filter("quarter is not null")
+    scores = materialize(naive_bayes_backtest(reviews, "review_id", "quarter", "label", "tokens"))
+    hit = ((F.col("score") > 0).cast("int") == F.col("label")).cast("double")
+    return scores.groupBy("quarter").agg(F.first("n_train").alias("n_train"), F.count(F.lit(1)).alias("n"), F.avg(hit).alias("accuracy")).join(
+        roc_auc(scores, "label", "score", ["quarter"]), "quarter", "left")

@@ -10,6 +10,7 @@ from lexiflow.functions.text import (english_stop_words, keep_alphabetic, remove
                                      tokenize_punct, tokens_or_empty)
 from lexiflow.operators import classifiers as C
 from lexiflow.operators import embeddings as E
+from lexiflow.operators import word_vectors
 from lexiflow.operators.sizing import broadcast_if_small
 from lexiflow.plans.feature_jobs import folded_reviews
 from lexiflow.plans.model_jobs import write_scores
@@ -51,6 +52,20 @@ def embedding_coverage(spark: SparkSession, root: str, out_dir: str | None = Non
     return spark.createDataFrame([(f,) for f in files], "file string").join(found, "file", "left").na.fill(0)
 
 
+def train_word_vectors(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """token, n, vector: 32-dimensional vectors of all review words that occur five times, learned from the reviews.
+
+    They are also stored as text, a word and its numbers a line, as ready-made vector files are.
+    """
+    out_dir = out_dir or scratch_path(spark, "review-vectors")
+    learned = word_vectors.train_word_vectors(filtered_reviews(spark, root), "tokens", DIM)
+    learned.write.parquet(f"{out_dir}/table")
+    learned = spark.read.parquet(f"{out_dir}/table")
+    numbers = F.transform("vector", lambda x: x.cast("string"))
+    learned.select(F.concat_ws(" ", "token", numbers).alias("line")).write.text(f"{out_dir}/text")
+    return learned
+
+
 def crawl_vectors(spark: SparkSession, root: str) -> DataFrame:
     """token, vector of the crawl file, parsed once and checkpointed: jobs size-check it, then join it."""
     return materialize(read_word_vectors(spark, root).filter(F.col("file") == CRAWL_FILE).select("token", "vector"))
