@@ -1,8 +1,8 @@
 """Mix sources to target weights: equal blocks of words go to the sources, and to their shards, by highest quotients.
 
-Sainte-Lague apportionment gives a party with v votes its s-th seat while v / (2s - 1) is among the highest
-quotients. Seats are blocks of words here. The seats of one source depend on the common divisor alone, so the
-quotas of any number of shards follow from one number and no list of blocks is ever built.
+Sainte-Lague apportionment gives a party with v votes its s-th seat if v / (2s - 1) is among the highest quotients.
+Seats are blocks of words here, and the parties are the shards of the sources, with their shares of the targets as votes.
+Most seats are certain from a party's share alone, so quotients are compared for the last few seats of each party only.
 """
 
 from __future__ import annotations
@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexiflow.llm.text_arrays import free_name
+from lexiflow.operators.ordering import positions
 from lexiflow.operators.sizing import broadcast_if_small
+from lexiflow.session import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -54,13 +56,35 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = SOURCE_WEIGHTS,
                          F.least("most", F.col("weight") * F.coalesce(level, F.lit(0.0))).alias("target"))
 
 
+def apportion(parties: DataFrame, seats: int) -> DataFrame:
+    """`parties` with `quota`: `seats` seats dealt by highest quotients of `votes`; of equal quotients, in order of source and shard.
+
+    With V votes and n parties, the divisor that gives out exactly all seats lies between V / (seats + n/2) and
+    V / (seats - n/2). So a party's seats are known but for about votes * n / V of them, three a party on average.
+    """
+    whole = parties.agg(F.sum("votes").alias("votes"), F.count(F.when(F.col("votes") > 0, 1)).alias("n")).first()
+    if not whole["n"]:
+        return parties.withColumn("quota", F.lit(0).cast("long"))
+    share = F.col("votes") * F.lit(seats / whole["votes"])
+    doubt = F.col("votes") * F.lit(whole["n"] / 2 / whole["votes"]) + 1
+    known = parties.withColumn("sure", F.greatest(F.floor(share - doubt), F.lit(0)).cast("long"))
+    left = seats - known.agg(F.sum("sure")).first()[0]
+    seat = F.explode(F.sequence(F.col("sure") + 1, F.ceil(share + doubt).cast("long")))
+    open_seats = known.filter("votes > 0").select("source", "shard", "votes", seat.alias("seat")).withColumn(
+        "quotient", F.col("votes") / (2 * F.col("seat") - 1))
+    ranked = positions(open_seats, [], [-F.col("quotient")], [F.col("quotient").desc(), "source", "shard", "seat"], out="rank")
+    won = ranked.filter(F.col("rank") < left).groupBy(F.col("source").alias("of"), F.col("shard").alias("part")).agg(F.count(F.lit(1)).alias("won"))
+    return known.join(won, F.col("source").eqNullSafe(F.col("of")) & (F.col("shard") == F.col("part")), "left").select(
+        *parties.columns, (F.col("sure") + F.coalesce("won", F.lit(0))).alias("quota"))
+
+
 def mix_documents(docs: DataFrame, weights: Sequence[float] = SOURCE_WEIGHTS, seed: int = 7,
                   max_repeats: int = MAX_REPEATS, shard_words: int = SHARD_WORDS) -> DataFrame:
     """How many words of each document the mix takes: document, size, source_size, target, taken, whole, parts.
 
     `docs` has doc_id, source and size (words); other columns, whatever their names, stay inside the struct
-    `document`. A source's documents are dealt to shards of about `shard_words` words; a shard's quota is its
-    share of the target in whole blocks. Its documents stand in a seeded order; the quota takes the shard
+    `document`. A source's documents are dealt to shards of about `shard_words` words. As many equal blocks as make up
+    all words are apportioned to the shards, none beyond `max_repeats` times its words. A shard's documents stand in a seeded order; the quota takes the shard
     `whole` times, and a run of blocks from a seeded start for what is left: `parts` holds the word ranges
     [first, last) taken of the document besides its `whole` copies.
 
@@ -69,20 +93,25 @@ def mix_documents(docs: DataFrame, weights: Sequence[float] = SOURCE_WEIGHTS, se
     """
     rows = docs.select(F.struct("*").alias("document"), "doc_id", "source", F.col("size").cast("long").alias("size"))
     targets = source_targets(rows, weights, max_repeats)
-    smallest = targets.agg(F.min(F.when(F.col("target") > 0, F.least("target", "source_size"))).alias("smallest"))
-    blocks = smallest.select(F.greatest(F.lit(1), F.least(F.lit(MAX_BLOCK_WORDS), F.floor(
-        F.coalesce("smallest", F.lit(0.0)) / 500))).cast("long").alias("block"))
-    plan = targets.join(F.broadcast(blocks)).withColumnRenamed("source", "of_source")  # blocks is a single row
+    whole = targets.agg(F.sum("target").alias("words"), F.min(F.when(F.col("target") > 0, F.least("target", "source_size"))).alias("smallest")).first()
+    block = max(1, min(MAX_BLOCK_WORDS, int((whole["smallest"] or 0) / 500)))
+    plan = targets.withColumnRenamed("source", "of_source")
     dealt = (rows.join(broadcast_if_small(plan, 200), F.col("source").eqNullSafe(F.col("of_source")))
              .withColumn("shards", F.ceil(F.col("source_size") / F.lit(shard_words)))
              .withColumn("order", F.xxhash64(F.lit(seed), "doc_id"))
              .withColumn("shard", F.pmod(F.xxhash64(F.lit(seed + 1), "doc_id"), F.greatest("shards", F.lit(1)))))
+    shares = dealt.groupBy("source", "shard").agg(F.sum("size").alias("words"), F.first("target").alias("target"), F.first("source_size").alias("source_size"))
+    votes = F.when(F.col("source_size") > 0, F.col("target") * F.col("words") / F.nullif("source_size", F.lit(0))).otherwise(0.0)
+    parties = materialize(shares.select("source", "shard", votes.alias("votes")))
+    quotas = apportion(parties, round((whole["words"] or 0) / block)).select(
+        F.col("source").alias("quota_source"), F.col("shard").alias("quota_shard"), F.col("quota").alias("blocks"))
+    dealt = dealt.join(broadcast_if_small(materialize(quotas), 200),
+                       F.col("source").eqNullSafe(F.col("quota_source")) & (F.col("shard") == F.col("quota_shard")))
     shard = Window.partitionBy("source", "shard")
     line = shard.orderBy("order", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
     placed = (dealt.withColumn("at", F.coalesce(F.sum("size").over(line), F.lit(0)))
-              .withColumn("length", F.sum("size").over(shard)))
-    quota = F.least(F.floor(F.col("target") * F.col("length") / F.col("source_size") / F.col("block") + 0.5),
-                    F.floor(F.lit(max_repeats) * F.col("length") / F.col("block"))) * F.col("block")
+              .withColumn("length", F.sum("size").over(shard)).withColumn("block", F.lit(block)))
+    quota = F.least("blocks", F.floor(F.lit(max_repeats) * F.col("length") / F.col("block"))) * F.col("block")
     start = F.pmod(F.xxhash64(F.lit(seed + 2), "source", "shard"), F.ceil(F.col("length") / F.col("block"))) * F.col("block")
     taken = (placed.withColumn("quota", F.when(F.col("length") > 0, quota).otherwise(0).cast("long"))
              .withColumn("whole", F.when(F.col("length") > 0, F.floor(F.col("quota") / F.col("length"))).otherwise(0))
