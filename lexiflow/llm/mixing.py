@@ -92,7 +92,7 @@ def mix_documents(docs: DataFrame, weights: Sequence[float] = SOURCE_WEIGHTS, se
     sources form one source, and NULL doc_ids are documents like others.
     """
     rows = docs.select(F.struct("*").alias("document"), "doc_id", "source", F.col("size").cast("long").alias("size"))
-    targets = source_targets(rows, weights, max_repeats)
+    targets = materialize(source_targets(rows, weights, max_repeats))  # each use would read all texts again
     whole = targets.agg(F.sum("target").alias("words"), F.min(F.when(F.col("target") > 0, F.least("target", "source_size"))).alias("smallest")).first()
     block = max(1, min(MAX_BLOCK_WORDS, int((whole["smallest"] or 0) / 500)))
     plan = targets.withColumnRenamed("source", "of_source")
