@@ -8,6 +8,7 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,6 +57,23 @@ def test_spread_anchors_remove_the_same(docs):
     assert got == want
 
 
+def test_texts_of_spans_are_named_in_little_room():
+    ids = np.append(-2**63, np.sort(np.random.default_rng(5).integers(0, 10**6, 5000)))
+    keys = np.append(2**62 + 1, ids[1:])  # only a text without a doc_id has another key
+    text = np.sort(np.random.default_rng(6).integers(0, 5001, 6000))
+    packed = suffix_dedup._owners(text, ids, keys)
+    assert all((found == want[text]).all() for found, want in zip(suffix_dedup._owned(packed), (ids, keys), strict=True))
+    assert len(pa.compress(b"".join(packed.values()), codec="lz4", asbytes=True)) < 4 * len(set(text.tolist()))
+
+
+def test_every_text_of_a_repeated_id_loses_what_an_earlier_document_holds(spark):
+    passage = "a passage made up for this test, long enough to count as repeated text. "
+    rows = [(1, passage), (7, "first: " + passage), (7, "second: " + passage)]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2), "doc_id long, text string")
+    got = sorted(bytes(row.kept).decode() for row in suffix_dedup.remove_repeated_passages(docs).collect())
+    assert got == sorted([passage, "first: ", "second: "])
+
+
 def test_breaks_between_suffixes():
     text = np.frombuffer(b"banana bandana\xff", np.uint8)
     order = suffix_dedup.suffix_order(text, 4)
