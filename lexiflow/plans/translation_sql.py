@@ -35,6 +35,34 @@ l AS (SELECT line_no, (len(st) + 2)::INT AS src_len, (len(tt) + 2)::INT AS tgt_l
 SELECT line_no, ((row_number() OVER (ORDER BY src_len, tgt_len, line_no) - 1) // 64)::INT AS batch, src_len, tgt_len
 FROM l"""
 
+def _round(n: int) -> str:
+    """One round of the word table: shares of the target tokens, probabilities, and losses by split."""
+    return f""",
+z{n} AS (SELECT line_no, e, sum(cf * t) AS z FROM co JOIN t{n - 1} USING (f, e) WHERE split = 'train' GROUP BY line_no, e),
+c{n} AS (SELECT f, e, sum(ce * cf * t / z) AS c FROM co JOIN t{n - 1} USING (f, e) JOIN z{n} USING (line_no, e)
+       WHERE split = 'train' GROUP BY f, e),
+t{n} AS MATERIALIZED (SELECT f, e, c / sum(c) OVER (PARTITION BY f) AS t FROM c{n}),
+l{n} AS (SELECT {n} AS round, split, sum(-ce * ln(greatest(p, 1e-12))) / sum(ce) AS loss
+       FROM (SELECT split, line_no, e, any_value(ce) AS ce, sum(cf * coalesce(t, 0)) / sum(cf) AS p
+             FROM co LEFT JOIN t{n} USING (f, e) GROUP BY split, line_no, e) GROUP BY split)"""
+
+TRANSLATION_TRAINING_RUN_SQL = "WITH " + _PAIRS + """,
+toks AS (SELECT split, line_no, 'de' AS lang, unnest(st) AS token FROM k WHERE split IN ('train', 'valid')
+         UNION ALL SELECT split, line_no, 'en', unnest(tt) FROM k WHERE split IN ('train', 'valid')),
+v AS (SELECT lang, token, token AS kept FROM toks WHERE split = 'train' GROUP BY lang, token HAVING count(*) >= 2),
+seen AS (SELECT split, line_no, lang, coalesce(kept, '<unk>') AS token FROM toks LEFT JOIN v USING (lang, token)
+         UNION ALL SELECT split, line_no, 'de', '<null>' FROM k WHERE split IN ('train', 'valid')),
+n AS (SELECT split, line_no, lang, token, count(*)::DOUBLE AS n FROM seen GROUP BY ALL),
+co AS MATERIALIZED (SELECT s.split, s.line_no, s.token AS f, g.token AS e, s.n AS cf, g.n AS ce
+                    FROM n s JOIN n g ON s.split = g.split AND s.line_no = g.line_no AND s.lang = 'de' AND g.lang = 'en'),
+t0 AS (SELECT DISTINCT f, e, 1::DOUBLE AS t FROM co WHERE split = 'train')""" + "".join(map(_round, range(1, 11))) + """,
+r AS (SELECT round, max(loss) FILTER (split = 'train') AS train_loss, max(loss) FILTER (split = 'valid') AS valid_loss
+      FROM (""" + " UNION ALL ".join(f"SELECT * FROM l{n}" for n in range(1, 11)) + """) GROUP BY round)
+SELECT round, train_loss, exp(train_loss) AS train_ppl, valid_loss, exp(valid_loss) AS valid_ppl,
+       valid_loss IS NOT NULL AND coalesce(valid_loss < min(valid_loss) OVER (
+           ORDER BY round ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 1e-9, true) AS saved
+FROM r"""
+
 DATASET_SUMMARY_SQL = UNIQUE_REVIEWS.replace("WITH ", "WITH " + _PAIRS + ",\n", 1) + """,
 rows AS (
   SELECT 'reviews' AS dataset, lower(""" + _trim("sentiment") + """) AS part, NULL AS side,
