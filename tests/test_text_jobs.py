@@ -113,3 +113,11 @@ def test_stem_reviews_match_brute_force(spark, request, which):
     raw = {r["review_id"]: r["review"] for r in spark.read.parquet(f"{folder}/reviews.parquet").collect()}
     got = {r["review_id"]: r["out"] for r in J.stem_reviews(spark, folder).collect()}
     assert got == {k: _brute_stem(v, rules) for k, v in raw.items()}
+
+
+def test_texts_are_lemmatized_where_they_are(spark):
+    lexicon = spark.createDataFrame([("mice", "mouse", "n"), ("mice", "rodent", "n"), ("ran", "run", "v")], "form string, lemma string, pos string")
+    texts = spark.createDataFrame([(1, " two  mice ran"), (2, ""), (3, None)], "id int, t string")
+    out = lemmatize(texts, "id", "t", lexicon)
+    assert "Exchange" not in out._jdf.queryExecution().toString()
+    assert {r["id"]: r["out"] for r in out.collect()} == {1: "two mouse ran", 2: "", 3: None}
