@@ -1,35 +1,32 @@
-"""Uncased WordPiece encoding and decoding as Spark joins.
+"""Uncased WordPiece encoding and decoding.
 
 Text is lower-cased, accents are stripped (canonical decomposition with combining marks dropped, compiled
 once into a `translate` table plus a mark-removing expression) and split at white space and around every
-punctuation or symbol character. Each *distinct* word is then encoded once: its candidate substrings (up to
-the longest piece) are joined to the piece table, the longest match at every start is kept, and an
-`aggregate` walks the greedy longest-match path from the first character. A word that cannot be covered, or
-is longer than 100 characters, becomes one [UNK]. Encodings are joined back to the word occurrences.
-
-The piece table and the per-word encodings (one row per distinct word, so they grow with the corpus) are
-broadcast only when their counted size fits the budget; then word occurrences stay in their document's
-partition and the per-document assembly needs no shuffle of the occurrences.
+punctuation or symbol character. Each distinct word of a batch is then encoded once, by the longest piece that matches
+at each place from the first character on. A word that cannot be covered, or is longer than 100 characters, becomes one
+[UNK].
+
+The piece table is a tokenizer's, so it is sent to every task; texts are encoded and decoded where they are.
 """
 
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Sequence
 from functools import lru_cache
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lexiflow.functions.lookup import as_lists, list_items
 from lexiflow.functions.text import WHITE_SPACE
 from lexiflow.operators.embeddings import mean_max_by, vector_row_bytes, zeros
 from lexiflow.operators.sizing import broadcast_if_small
-from lexiflow.session import materialize
 
 MAX_WORD_CHARS = 100
-# Per-row size estimates for the broadcast checks: a piece with its id, and a word (at most 100 characters)
-# with its piece ids.
-PIECE_ROW_BYTES = 96
-CODE_ROW_BYTES = 320
+PIECE_ROW_BYTES = 96  # a generous size of a piece with its id
 CONTINUATION = "##"
 WORD_PATTERN = f"[\\p{{P}}\\p{{S}}]|[^\\p{{P}}\\p{{S}}{WHITE_SPACE}]+"
 
@@ -65,55 +62,48 @@ def special_ids(pieces: DataFrame, names: list[str]) -> dict[str, int]:
     return {r["piece"]: int(r["piece_id"]) for r in rows}
 
 
-def encode_words(words: DataFrame, pieces: DataFrame, unk_id: int, word: str = "word") -> DataFrame:
-    """word, ids: the WordPiece ids of each distinct word."""
-    max_len = pieces.select(F.max(F.length(F.regexp_replace("piece", "^##", "")))).first()[0] or 1
-    w = words.select(word).distinct().withColumn("_L", F.length(word))
-    short = w.filter(F.col("_L") <= MAX_WORD_CHARS)
-    spans = short.select(word, "_L", F.explode(F.flatten(F.transform(
-        F.sequence(F.lit(0), F.col("_L") - 1),
-        lambda s: F.transform(F.sequence(F.lit(1), F.least(F.lit(max_len), F.col("_L") - s)),
-                              lambda n: F.struct(s.alias("s"), n.alias("n")))))).alias("_sp"))
-    sub = F.col(word).substr(F.col("_sp.s") + 1, F.col("_sp.n"))
-    spans = spans.select(word, "_L", F.col("_sp.s").alias("s"), F.col("_sp.n").alias("n"),
-                         F.when(F.col("_sp.s") == 0, sub).otherwise(F.concat(F.lit(CONTINUATION), sub)).alias("piece"))
-    matched = spans.join(broadcast_if_small(pieces.select("piece", "piece_id"), PIECE_ROW_BYTES), "piece")
-    longest = matched.groupBy(word, "_L", "s").agg(F.max_by(F.struct("n", "piece_id"), "n").alias("m"))
-    per_word = longest.groupBy(word, "_L").agg(F.map_from_entries(F.collect_list(F.struct("s", "m"))).alias("_m"))
-    init = F.struct(F.lit(0).alias("pos"), F.array().cast("array<int>").alias("ids"), F.lit(True).alias("ok"))
-
-    def step(acc, i):
-        m = F.element_at(F.col("_m"), acc["pos"])
-        live = acc["ok"] & (i == acc["pos"])
-        return F.when(~live, acc).when(m.isNull(), F.struct(acc["pos"].alias("pos"), acc["ids"].alias("ids"),
-                                                              F.lit(False).alias("ok"))) \
-            .otherwise(F.struct((acc["pos"] + m["n"]).alias("pos"),
-                                F.concat(acc["ids"], F.array(m["piece_id"].cast("int"))).alias("ids"),
-                                F.lit(True).alias("ok")))
-
-    walked = per_word.select(word, "_L", F.aggregate(F.sequence(F.lit(0), F.col("_L") - 1), init, step).alias("_w"))
-    done = F.col("_w.ok") & (F.col("_w.pos") == F.col("_L"))
-    encoded = walked.select(word, F.when(done, F.col("_w.ids")).otherwise(F.array(F.lit(unk_id))).alias("ids"))
-    return w.select(word).join(encoded, word, "left").select(
-        word, F.coalesce("ids", F.array(F.lit(unk_id))).alias("ids"))
-
-
-def encoder_inputs(docs: DataFrame, key: str, text: str, pieces: DataFrame, max_len: int = 512) -> DataFrame:
-    """key, input_ids, attention_mask, token_type_ids: [CLS], the first max_len - 2 piece ids, [SEP], then
-    zeros to max_len."""
+def piece_ids(words: Column, pieces: DataFrame, unk_id: int) -> Column:
+    """The WordPiece ids of an array of words, one word's after the other's."""
+    known = dict(zip(*pieces.select("piece", F.col("piece_id").cast("int")).toArrow().to_pydict().values(), strict=True))
+    longest = max((len(piece.removeprefix(CONTINUATION)) for piece in known), default=1)
+
+    def of_word(word: str) -> list[int]:
+        ids, start = [], 0
+        while start < len(word) <= MAX_WORD_CHARS:
+            for end in range(min(len(word), start + longest), start, -1):
+                found = known.get(CONTINUATION + word[start:end] if start else word[:end])
+                if found is not None:
+                    break
+            else:
+                return [unk_id]
+            ids.append(found)
+            start = end
+        return ids or [unk_id]
+
+    @F.arrow_udf("array<int>")
+    def encoded(lists: pa.Array) -> pa.Array:
+        items, offsets = list_items(lists)
+        items = items.dictionary_encode()
+        codes = pa.array([of_word(word) for word in items.dictionary.to_pylist()], pa.list_(pa.int32())).take(items.indices)
+        ids, ends = list_items(codes)
+        return as_lists(ends[offsets], ids, lists)
+
+    return encoded(words)
+
+
+def encoder_inputs(docs: DataFrame, key: str, text: str, pieces: DataFrame, max_len: int = 512,
+                   others: Sequence[str] = ()) -> DataFrame:
+    """key, others, input_ids, attention_mask, token_type_ids: [CLS], the first max_len - 2 piece ids, [SEP], then
+    zeros to max_len. `others` are columns of `docs` to keep."""
     sp = special_ids(pieces, ["[UNK]", "[CLS]", "[SEP]", "[PAD]"])
     # A word has at least one piece, so later words could not be among the pieces kept.
-    occ = docs.select(key, F.posexplode(F.slice(basic_words(F.col(text)), 1, max_len - 2)).alias("_pos", "word"))
-    codes = broadcast_if_small(materialize(encode_words(occ, pieces, sp["[UNK]"])), CODE_ROW_BYTES)
-    seq = (occ.join(codes, "word").groupBy(key)
-           .agg(F.array_sort(F.collect_list(F.struct("_pos", "ids"))).alias("_s")))
-    out = docs.select(key).join(seq, key, "left")
-    body = F.slice(F.flatten(F.coalesce(F.col("_s.ids"), F.array().cast("array<array<int>>"))), 1, max_len - 2)
+    found = piece_ids(F.slice(basic_words(F.col(text)), 1, max_len - 2), pieces, sp["[UNK]"])
+    body = F.slice(F.coalesce(found, F.array().cast("array<int>")), 1, max_len - 2)
     ids = F.concat(F.array(F.lit(sp["[CLS]"])), body, F.array(F.lit(sp["[SEP]"])))
     pad = sp.get("[PAD]", 0)
-    out = out.select(key, ids.alias("_ids"))
+    out = docs.select(key, *others, ids.alias("_ids"))
     return out.select(
-        key,
+        key, *others,
         F.concat("_ids", F.array_repeat(F.lit(pad), F.lit(max_len) - F.size("_ids"))).alias("input_ids"),
         F.concat(F.array_repeat(F.lit(1), F.size("_ids")),
                  F.array_repeat(F.lit(0), F.lit(max_len) - F.size("_ids"))).alias("attention_mask"),
@@ -127,10 +117,9 @@ def pooled_piece_vectors(docs: DataFrame, key: str, text: str, pieces: DataFrame
     A piece that begins a word has the vector of its token in `vectors` (token, vector); continuations and pieces
     without a vector are left out. Texts without any vector get zeros.
     """
-    occ = docs.select(key, F.explode(basic_words(F.col(text))).alias("word"))
-    codes = materialize(encode_words(occ, pieces, special_ids(pieces, ["[UNK]"])["[UNK]"]))
+    ids = piece_ids(basic_words(F.col(text)), pieces, special_ids(pieces, ["[UNK]"])["[UNK]"])
     known = pieces.join(vectors, F.col("piece") == F.col("token")).select("piece_id", "vector")
-    found = occ.join(broadcast_if_small(codes, CODE_ROW_BYTES), "word").select(key, F.explode("ids").alias("piece_id")).join(
+    found = docs.select(key, ids.alias("ids")).select(key, F.explode("ids").alias("piece_id")).join(
         broadcast_if_small(known, vector_row_bytes(dim)), "piece_id")
     return docs.select(key).join(mean_max_by(found, key, "vector", dim, out), key, "left").withColumn(out, F.coalesce(out, zeros(2 * dim)))
 

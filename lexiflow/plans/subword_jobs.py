@@ -21,11 +21,8 @@ EMOTION_LABELS = 6
 
 def subword_encoder_inputs(spark: SparkSession, root: str) -> DataFrame:
     """review_id, label, input_ids, attention_mask, token_type_ids of length 512."""
-    reviews = unique_reviews(read_table(spark, root, "reviews"))
-    inputs = SW.encoder_inputs(reviews, "review_id", "review", read_table(spark, root, "wordpieces"), MAX_LEN)
-    labels = reviews.select("review_id", sentiment_label("sentiment").alias("label"))
-    return labels.join(inputs, "review_id").select("review_id", "label", "input_ids", "attention_mask",
-                                                   "token_type_ids")
+    reviews = unique_reviews(read_table(spark, root, "reviews")).withColumn("label", sentiment_label("sentiment"))
+    return SW.encoder_inputs(reviews, "review_id", "review", read_table(spark, root, "wordpieces"), MAX_LEN, ["label"])
 
 
 def subword_decode(spark: SparkSession, root: str) -> DataFrame:

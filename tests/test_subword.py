@@ -67,3 +67,11 @@ def test_features_of_a_given_encoder(spark):
 
     rows = spark.createDataFrame([(1, [3, 4, 5], [1, 1, 0])], "id int, ids array<int>, mask array<int>")
     assert rows.select(extract_features(F.col("ids"), F.col("mask"), make, 3)).first()[0] == [7.0]
+
+
+def test_texts_are_encoded_where_they_are(spark):
+    pieces = _pieces(spark, [(7, "to"), (8, "##ken")])
+    docs = spark.createDataFrame([(1, "token to"), (2, "ken " + "to" * 60)], "id int, t string")
+    inputs = SW.encoder_inputs(docs, "id", "t", pieces, 6, ["t"])
+    assert inputs.columns[:2] == ["id", "t"] and "Exchange" not in inputs._jdf.queryExecution().toString()
+    assert [r["input_ids"] for r in inputs.orderBy("id").collect()] == [[101, 7, 8, 7, 102, 0], [101, 100, 100, 102, 0, 0]]
