@@ -17,6 +17,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +27,6 @@ from lexiflow.operators.embeddings import mean_max_by, vector_row_bytes, zeros
 from lexiflow.operators.sizing import broadcast_if_small
 
 MAX_WORD_CHARS = 100
-PIECE_ROW_BYTES = 96  # a generous size of a piece with its id
 CONTINUATION = "##"
 WORD_PATTERN = f"[\\p{{P}}\\p{{S}}]|[^\\p{{P}}\\p{{S}}{WHITE_SPACE}]+"
 
@@ -126,11 +126,15 @@ def pooled_piece_vectors(docs: DataFrame, key: str, text: str, pieces: DataFrame
 
 def decode(docs: DataFrame, key: str, ids: str, pieces: DataFrame, out: str = "text") -> DataFrame:
     """key, out: ids without [PAD], [CLS] and [SEP] mapped to pieces, space-joined, continuations merged."""
-    drop = list(special_ids(pieces, ["[PAD]", "[CLS]", "[SEP]"]).values())
-    occ = docs.select(key, F.posexplode(ids).alias("_pos", "piece_id")).filter(~F.col("piece_id").isin(drop))
-    table = broadcast_if_small(pieces.select("piece_id", "piece"), PIECE_ROW_BYTES)
-    words = (occ.join(table, "piece_id").groupBy(key)
-             .agg(F.array_sort(F.collect_list(F.struct("_pos", "piece"))).alias("_s")))
-    out_df = docs.select(key).join(words, key, "left")
-    joined = F.coalesce(F.array_join("_s.piece", " "), F.lit(""))
-    return out_df.select(key, F.replace(joined, F.lit(" " + CONTINUATION), F.lit("")).alias(out))
+    table = pieces.filter(~F.col("piece").isin("[PAD]", "[CLS]", "[SEP]")).select(F.col("piece_id").cast("int"), "piece").toArrow()
+    known, names = (column.combine_chunks() for column in table.columns)
+
+    @F.arrow_udf("string")
+    def decoded(lists: pa.Array) -> pa.Array:
+        items, offsets = list_items(lists)
+        at = pc.index_in(items, value_set=known)
+        kept = np.append(0, np.cumsum(at.is_valid().to_numpy(zero_copy_only=False)))
+        return pc.binary_join(as_lists(kept[offsets], names.take(at.drop_null()), lists), " ")
+
+    joined = F.coalesce(decoded(F.col(ids).cast("array<int>")), F.lit(""))
+    return docs.select(key, F.replace(joined, F.lit(" " + CONTINUATION), F.lit("")).alias(out))

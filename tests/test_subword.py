@@ -75,3 +75,11 @@ def test_texts_are_encoded_where_they_are(spark):
     inputs = SW.encoder_inputs(docs, "id", "t", pieces, 6, ["t"])
     assert inputs.columns[:2] == ["id", "t"] and "Exchange" not in inputs._jdf.queryExecution().toString()
     assert [r["input_ids"] for r in inputs.orderBy("id").collect()] == [[101, 7, 8, 7, 102, 0], [101, 100, 100, 102, 0, 0]]
+
+
+def test_ids_are_decoded_where_they_are(spark):
+    pieces = _pieces(spark, [(7, "to"), (8, "##ken")])
+    rows = spark.createDataFrame([(1, [101, 7, 8, 999, 7, 102, 0]), (2, []), (3, None)], "id int, ids array<int>")
+    text = SW.decode(rows, "id", "ids", pieces)
+    assert "Exchange" not in text._jdf.queryExecution().toString()
+    assert {r["id"]: r["text"] for r in text.collect()} == {1: "token to", 2: "", 3: ""}
