@@ -104,3 +104,14 @@ def test_permuted_labels_teach_nothing(spark, sf001):
 def test_emotion_classifier_beats_majority(spark, sf001):
     for row in subword_jobs.emotion_accuracy(spark, sf001).collect():
         assert row.accuracy > row.majority_share
+
+
+def _exchanges(df) -> list[str]:
+    return [line for line in df._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning" in line]
+
+
+def test_terms_are_counted_without_a_row_for_each_text(spark):
+    docs = spark.createDataFrame([(1, 0, ["a", "b", "a"]), (2, 1, ["a"]), (3, 1, [])], "review_id long, kfold int, tokens array<string>")
+    counts = C.term_fold_counts(docs, "tokens", [0, 1])
+    assert len(_exchanges(counts)) == 1
+    assert {r["term"]: tuple(r)[1:] for r in counts.collect()} == {"a": (2, 1, 1, 1, 3, 2), "b": (1, 1, 0, 0, 1, 1)}
