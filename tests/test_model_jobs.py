@@ -115,3 +115,11 @@ def test_terms_are_counted_without_a_row_for_each_text(spark):
     counts = C.term_fold_counts(docs, "tokens", [0, 1])
     assert len(_exchanges(counts)) == 1
     assert {r["term"]: tuple(r)[1:] for r in counts.collect()} == {"a": (2, 1, 1, 1, 3, 2), "b": (1, 1, 0, 0, 1, 1)}
+
+
+def test_naive_bayes_moves_whole_texts(spark):
+    docs = spark.createDataFrame([(n, n % 2, n // 2 % 2, ["good" if n // 2 % 2 else "bad", "film"]) for n in range(8)],
+                                 "review_id long, kfold int, label int, tokens array<string>")
+    scores = C.naive_bayes_oof(docs, "tokens")
+    assert not [line for line in _exchanges(scores) if "term" in line.split("ENSURE")[0]]
+    assert all((r["pred"] > 0.5) == (r["label"] == 1) for r in scores.collect())
