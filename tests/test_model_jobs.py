@@ -123,3 +123,12 @@ def test_naive_bayes_moves_whole_texts(spark):
     scores = C.naive_bayes_oof(docs, "tokens")
     assert not [line for line in _exchanges(scores) if "term" in line.split("ENSURE")[0]]
     assert all((r["pred"] > 0.5) == (r["label"] == 1) for r in scores.collect())
+
+
+def test_naive_bayes_scores_texts_in_place(spark):
+    docs = spark.createDataFrame([(n, n % 2, (["good", "good"] if n % 2 else ["bad"]) + ["film"]) for n in range(8)], "id long, label int, tokens array<string>")
+    scores = C.NaiveBayesTables.fit(docs, "tokens").score(docs, "id", "tokens")
+    assert not _exchanges(scores)
+    # 8 tokens "good", 4 "bad", 8 "film"; class totals 8 and 12, three terms.
+    assert {round(r["pred"], 9) for r in scores.collect()} == {
+        round(1 / (1 + (5 / 11 * 5 / 11) / (1 / 15 * 5 / 15)), 9), round(1 / (1 + (1 / 11) ** 2 * 5 / 11 / ((9 / 15) ** 2 * 5 / 15)), 9)}
