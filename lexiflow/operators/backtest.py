@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from lexiflow.operators.sizing import broadcast_if_small
-from lexiflow.session import materialize
+from lexiflow.session import materialize, stored
 
 TERM_ROW_BYTES = 128
 
@@ -19,11 +19,9 @@ def naive_bayes_backtest(docs: DataFrame, key: str, period: str, label: str, tok
     by itself: a term's counts before a period are running sums over the periods that have the term, and these are
     the very periods whose documents ask for it. So one count of the terms and one join serve all periods.
     """
-    docs = materialize(docs.select(key, period, label, F.coalesce(tokens, F.array().cast("array<string>")).alias("_tokens")))
-    used = docs.select(key, period, label, F.explode("_tokens").alias("_term")).groupBy(key, period, label, "_term").agg(
-        F.count(F.lit(1)).alias("_times"))
-    used = materialize(used)
-    per_label = [F.sum(F.when(F.col(label) == c, F.col("_times")).otherwise(0)).alias(f"_n{c}") for c in (0, 1)]
+    docs = stored(docs.select(key, period, label, F.coalesce(tokens, F.array().cast("array<string>")).alias("_tokens")), "tokens")
+    used = docs.select(key, period, label, F.explode("_tokens").alias("_term"))
+    per_label = [F.sum((F.col(label) == c).cast("long")).alias(f"_n{c}") for c in (0, 1)]
     counts = materialize(used.groupBy("_term", period).agg(*per_label))
 
     def earlier(column: str, window: WindowSpec) -> Column:
@@ -46,7 +44,7 @@ def naive_bayes_backtest(docs: DataFrame, key: str, period: str, label: str, tok
     models = sums.select(period, (F.col("_d0") + F.col("_d1")).alias("n_train"), prior.alias("_prior"), each.alias("_each"))
 
     found = used.join(broadcast_if_small(odds, TERM_ROW_BYTES), ["_term", period]).groupBy(key).agg(
-        F.sum(F.col("_times") * F.col("_odds")).alias("_odds"), F.sum("_times").alias("_known"))
+        F.sum("_odds").alias("_odds"), F.count(F.lit(1)).alias("_known"))
     score = F.col("_prior") + F.coalesce(F.col("_odds") + F.col("_known") * F.col("_each"), F.lit(0.0))
     return docs.join(broadcast_if_small(models, TERM_ROW_BYTES), period).join(found, key, "left").select(
         key, period, label, "n_train", F.round(score, 6).alias("score"))

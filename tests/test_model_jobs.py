@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from lexiflow.operators import backtest
 from lexiflow.operators import blend as B
 from lexiflow.operators import classifiers as C
 from lexiflow.plans import ensemble_jobs, model_jobs, subword_jobs, vector_jobs
@@ -132,3 +133,12 @@ def test_naive_bayes_scores_texts_in_place(spark):
     # 8 tokens "good", 4 "bad", 8 "film"; class totals 8 and 12, three terms.
     assert {round(r["pred"], 9) for r in scores.collect()} == {
         round(1 / (1 + (5 / 11 * 5 / 11) / (1 / 15 * 5 / 15)), 9), round(1 / (1 + (1 / 11) ** 2 * 5 / 11 / ((9 / 15) ** 2 * 5 / 15)), 9)}
+
+
+def test_backtest_keeps_no_row_for_each_token(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(backtest, "materialize", lambda df: kept.append(df.columns) or df.cache())
+    docs = spark.createDataFrame([(n, n // 4, n % 2, ["good" if n % 2 else "bad"]) for n in range(8)], "id long, period int, label int, tokens array<string>")
+    scores = backtest.naive_bayes_backtest(docs, "id", "period", "label", "tokens").collect()
+    assert kept and all("id" not in columns for columns in kept)
+    assert all((r["score"] > 0) == (r["label"] == 1) for r in scores if r["period"]) and len(scores) == 8
