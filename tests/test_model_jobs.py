@@ -142,3 +142,7 @@ def test_backtest_keeps_no_row_for_each_token(spark, monkeypatch):
     scores = backtest.naive_bayes_backtest(docs, "id", "period", "label", "tokens").collect()
     assert kept and all("id" not in columns for columns in kept)
     assert all((r["score"] > 0) == (r["label"] == 1) for r in scores if r["period"]) and len(scores) == 8
+
+
+def test_many_rows_are_fitted_one_fold_at_a_time():
+    assert C.fits_at_once(1_000) > 1 and C.fits_at_once(10**7) == 1
