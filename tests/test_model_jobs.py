@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from lexiflow.functions.text import with_bigrams
 from lexiflow.operators import backtest
 from lexiflow.operators import blend as B
 from lexiflow.operators import classifiers as C
@@ -146,3 +147,16 @@ def test_backtest_keeps_no_row_for_each_token(spark, monkeypatch):
 
 def test_many_rows_are_fitted_one_fold_at_a_time():
     assert C.fits_at_once(1_000) > 1 and C.fits_at_once(10**7) == 1
+
+
+def test_pairs_of_rare_words_are_never_counted(spark):
+    texts = [["a", "b", "a", "b", "x"], ["a", "b", "y", "a", "b"], ["b", "a", "z", "a"], ["a", "a", "b", "w"]]
+    docs = spark.createDataFrame([(n, n % 2, t) for n, t in enumerate(texts)], "review_id long, kfold int, tokens array<string>")
+    words = C.frequent_words(C.term_fold_counts(docs, "tokens", [0, 1]), [0, 1], 2)
+    assert words == ["a", "b"]
+    kept = [r["tokens"] for r in C.frequent_grams(docs, "tokens", words).orderBy("review_id").collect()]
+    assert kept[0] == ["a", "b", "a", "b", "a b", "b a", "a b"] and kept[2] == ["b", "a", "a", "b a"]
+
+    every = docs.withColumn("tokens", with_bigrams("tokens"))
+    top = [[C.fold_vocabulary(C.term_fold_counts(d, "tokens", [0, 1]), f, 2) for f in (0, 1)] for d in (every, C.frequent_grams(docs, "tokens", words))]
+    assert top[0] == top[1]
