@@ -88,3 +88,12 @@ def test_truncated_basis_caps_rank():
     x = np.array([[1.0, 0.0, 0.0], [2.0, 0.0, 0.0]])
     v, s = truncated_basis(x.T @ x, 5)
     assert v.shape == (3, 1) and v[0, 0] == pytest.approx(1.0) and s[0] == pytest.approx(np.sqrt(5))
+
+
+def test_reviews_of_a_movie_stand_together(spark):
+    rows = spark.createDataFrame([(n, 0 if n % 2 else n % 20, "text") for n in range(400)], "review_id long, movie_id long, review string").repartition(8)
+    counts = rows.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_reviews"))
+    placed = J.reviews_by_movie(rows, counts, 50).groupBy("movie_id").agg(
+        F.count(F.lit(1)).alias("n"), F.countDistinct("part").alias("parts")).collect()
+    assert sum(r["n"] for r in placed) == 400
+    assert all(r["parts"] == (5 if r["movie_id"] == 0 else 1) for r in placed)
