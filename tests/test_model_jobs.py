@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lexiflow.functions.text import with_bigrams
 from lexiflow.operators import backtest
@@ -160,3 +161,12 @@ def test_pairs_of_rare_words_are_never_counted(spark):
     every = docs.withColumn("tokens", with_bigrams("tokens"))
     top = [[C.fold_vocabulary(C.term_fold_counts(d, "tokens", [0, 1]), f, 2) for f in (0, 1)] for d in (every, C.frequent_grams(docs, "tokens", words))]
     assert top[0] == top[1]
+
+
+def test_perceptron_learns_what_no_line_parts(spark):
+    from lexiflow.operators.perceptron import fit_perceptron
+
+    rows = spark.range(4_000).select(F.rand(1).alias("a"), F.rand(2).alias("b")).select(
+        F.array("a", F.col("b") * 100, F.lit(7.0)).alias("x"), ((F.col("a") > 0.5) != (F.col("b") > 0.5)).cast("int").alias("y")).repartition(3).cache()
+    model = fit_perceptron(rows, "x", "y", (16, 8))
+    assert rows.filter((model.probability("x") > 0.5) == (F.col("y") == 1)).count() > 3_800
