@@ -163,6 +163,24 @@ def test_pairs_of_rare_words_are_never_counted(spark):
     assert top[0] == top[1]
 
 
+def test_all_cores_get_rows_of_each_fit(spark):
+    from pyspark.ml.classification import LogisticRegression
+
+    seen = []
+
+    class Watched(LogisticRegression):
+        def fit(self, dataset):
+            seen.append([row["count"] for row in dataset.groupBy(F.spark_partition_id()).count().collect()])
+            return super().fit(dataset)
+
+    rows = spark.range(10_000).coalesce(1).select(
+        (F.col("id") % 2).cast("int").alias("fit"), F.col("id").alias("review_id"), F.expr("cast(id div 2 % 2 as int)").alias("kfold"),
+        F.expr("cast(id div 4 % 2 as int)").alias("label"), F.array(F.expr("double(id div 4 % 2)"), F.rand(1)).alias("components"))
+    scores = C.classify_components(rows, Watched).collect()
+    assert len(scores) == 5_000 and all((row.pred > 0.5) == row.label for row in scores)
+    assert len(seen) == 2 and all(len(parts) == 4 and min(parts) > 400 for parts in seen)
+
+
 def test_perceptron_learns_what_no_line_parts(spark):
     from lexiflow.operators.perceptron import fit_perceptron
 
