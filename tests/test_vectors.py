@@ -65,3 +65,16 @@ def test_sentence_vectors_match_numpy_over_whole_table(spark, sf0001):
         norm = np.linalg.norm(total)
         want = total / norm if norm > 0 else total
         assert np.allclose(got[rid], want, atol=1e-9), rid
+
+
+def test_vectors_are_pooled_where_the_texts_are(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, ["a", "b", "x", "a"]), (2, ["x"]), (3, []), (4, None)], "id long, words array<string>")
+    vectors = spark.createDataFrame([("a", [-1.0, 2.0]), ("b", [-4.0, 5.0])], "token string, vector array<double>")
+    for others, first in ((False, [-2.0, 3.0, -1.0, 5.0]), (True, [-1.5, 2.25, 0.0, 5.0])):
+        with monkeypatch.context() as patched:
+            pooled = E.pool_items(docs, "id", "words", vectors, 2, "out", others)
+            assert "Exchange" not in pooled._jdf.queryExecution().toString()
+            patched.setattr(E, "fits_broadcast", lambda *_: False)
+            joined = E.pool_items(docs, "id", "words", vectors, 2, "out", others)
+        for df in (pooled, joined):
+            assert {r.id: r.out for r in df.collect()} == {1: first, 2: [0.0] * 4, 3: [0.0] * 4, 4: [0.0] * 4}
