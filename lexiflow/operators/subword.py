@@ -23,8 +23,7 @@ from pyspark.sql import functions as F
 
 from lexiflow.functions.lookup import as_lists, list_items
 from lexiflow.functions.text import WHITE_SPACE
-from lexiflow.operators.embeddings import mean_max_by, vector_row_bytes, zeros
-from lexiflow.operators.sizing import broadcast_if_small
+from lexiflow.operators.embeddings import pool_items
 
 MAX_WORD_CHARS = 100
 CONTINUATION = "##"
@@ -118,10 +117,8 @@ def pooled_piece_vectors(docs: DataFrame, key: str, text: str, pieces: DataFrame
     without a vector are left out. Texts without any vector get zeros.
     """
     ids = piece_ids(basic_words(F.col(text)), pieces, special_ids(pieces, ["[UNK]"])["[UNK]"])
-    known = pieces.join(vectors, F.col("piece") == F.col("token")).select("piece_id", "vector")
-    found = docs.select(key, ids.alias("ids")).select(key, F.explode("ids").alias("piece_id")).join(
-        broadcast_if_small(known, vector_row_bytes(dim)), "piece_id")
-    return docs.select(key).join(mean_max_by(found, key, "vector", dim, out), key, "left").withColumn(out, F.coalesce(out, zeros(2 * dim)))
+    known = pieces.join(vectors, F.col("piece") == F.col("token")).select(F.col("piece_id").cast("int"), "vector")
+    return pool_items(docs.select(key, ids.alias("ids")), key, "ids", known, dim, out).select(key, out)
 
 
 def decode(docs: DataFrame, key: str, ids: str, pieces: DataFrame, out: str = "text") -> DataFrame:
