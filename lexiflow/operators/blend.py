@@ -8,7 +8,6 @@ fitted from per-fold aggregates (training statistics = totals minus the held-out
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from itertools import combinations
 
 import numpy as np
@@ -16,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lexiflow.operators.classifiers import fits_at_once, run_folds
 from lexiflow.operators.metrics import roc_auc
 from lexiflow.operators.ordering import average_ranks, prefix_offsets
 from lexiflow.session import materialize
@@ -430,7 +430,7 @@ def boosted_stacking(matrix: DataFrame, models: Sequence[str] = BASE_MODELS, see
                      max_iter: int = 50, max_depth: int = 3) -> DataFrame:
     """review_id, kfold, label, pred: a gradient-boosted tree stack of the model scores, fitted per fold.
 
-    Folds are fitted concurrently from a small thread pool; each fit is an MLlib job over the other folds.
+    Each fit is an MLlib job over the other folds. It keeps its rows in memory, so folds of many rows are fitted in turn.
     """
     from pyspark.ml.classification import GBTClassifier
     from pyspark.ml.feature import VectorAssembler
@@ -439,7 +439,7 @@ def boosted_stacking(matrix: DataFrame, models: Sequence[str] = BASE_MODELS, see
     models = list(models)
     rows = VectorAssembler(inputCols=models, outputCol="features").transform(
         complete_rows(matrix, models)).select("review_id", "kfold", "label", "features").cache()
-    folds = sorted(r["kfold"] for r in rows.select("kfold").distinct().collect())
+    sizes = {r["kfold"]: r["count"] for r in rows.groupBy("kfold").count().collect()}
 
     def fit_fold(f):
         gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=max_iter, maxDepth=max_depth,
@@ -448,9 +448,4 @@ def boosted_stacking(matrix: DataFrame, models: Sequence[str] = BASE_MODELS, see
         return model.transform(rows.filter(F.col("kfold") == f)).select(
             "review_id", "kfold", "label", vector_to_array("probability")[1].alias("pred"))
 
-    with ThreadPoolExecutor(max_workers=min(len(folds), 5) or 1) as pool:
-        parts = list(pool.map(fit_fold, folds))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return run_folds(sorted(sizes), fit_fold, threads=fits_at_once(sum(sizes.values())))

@@ -188,3 +188,16 @@ def test_perceptron_learns_what_no_line_parts(spark):
         F.array("a", F.col("b") * 100, F.lit(7.0)).alias("x"), ((F.col("a") > 0.5) != (F.col("b") > 0.5)).cast("int").alias("y")).repartition(3).cache()
     model = fit_perceptron(rows, "x", "y", (16, 8))
     assert rows.filter((model.probability("x") > 0.5) == (F.col("y") == 1)).count() > 3_800
+
+
+def test_boosted_trees_of_many_rows_are_fitted_in_turn(small_matrix, monkeypatch):
+    seen, run = [], B.run_folds
+    monkeypatch.setattr(C, "SMALL_ROWS", 100)
+    monkeypatch.setattr(B, "run_folds", lambda folds, fit, threads: seen.append(threads) or run(folds, fit, threads))
+    assert B.boosted_stacking(small_matrix[0], ["m1", "m2"], max_iter=2).count() == 120 and seen == [1]
+
+
+def test_fits_on_many_terms_run_in_turn():
+    from lexiflow.operators.full_vocabulary import fits_at_once
+
+    assert [fits_at_once(n) for n in (0, 200_000, 400_000, 3_000_000)] == [5, 5, 2, 1]
