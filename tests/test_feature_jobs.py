@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lexiflow.operators import features as FT
 from lexiflow.operators.folds import assign_folds, random_holdout
 from lexiflow.operators.lsa import truncated_basis
 from lexiflow.plans import feature_jobs as J
@@ -27,6 +28,26 @@ def test_job_matches_sql(spark, request, which, job, sql):
     assert_matches_sql(job(spark, folder), sql, folder)
 
 
+def test_terms_are_weighed_within_each_text(spark):
+    docs = spark.createDataFrame([(1, ["b", "a", "b", "x"]), (2, []), (None, ["b"])], "review_id long, tokens array<string>").repartition(3)
+    counts = FT.count_rows(docs, "review_id", ["a", "b", "c"])
+    weights = FT.tfidf_rows(counts, "review_id", ["a", "b", "c"], 3)
+    plan = weights._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Sort" not in plan and "Aggregate" not in plan  # the test's own repartition
+    assert {tuple(r) for r in FT.vector_rows(counts, "review_id", "features_counts", "n").collect()} == {(1, 0, 1.0), (1, 1, 2.0), (None, 1, 1.0)}
+    a, b = np.log(4 / 2) + 1, 2 * (np.log(4 / 3) + 1)
+    got = {(r.review_id, r.term_id): r.weight for r in weights.collect()}
+    assert got == pytest.approx({(1, 0): a / np.hypot(a, b), (1, 1): b / np.hypot(a, b), (None, 1): 1.0})
+
+
+@pytest.mark.parametrize("job", [J.count_vectors, J.tfidf_weights])
+@pytest.mark.parametrize("text,sentiment", [("some words", "unclear"), (None, "positive")])
+def test_reviews_without_terms_give_no_rows(spark, tmp_path, job, text, sentiment):
+    row = [(1, 1, text, sentiment)]
+    spark.createDataFrame(row, "review_id long, movie_id long, review string, sentiment string").write.parquet(f"{tmp_path}/reviews.parquet")
+    assert job(spark, str(tmp_path)).count() == 0
+
+
 def test_csv_roundtrip_is_exact(spark, odd):
     got = J.csv_review_roundtrip(spark, odd)
     assert_matches_sql(got, S.CSV_REVIEW_ROUNDTRIP_SQL, odd, places=12)
