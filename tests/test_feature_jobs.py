@@ -105,6 +105,18 @@ def test_lsa_matches_numpy_svd(spark, sf0001):
     assert np.allclose(mine[:, separated], want[:, separated], atol=1e-6)
 
 
+def test_terms_are_counted_once_for_all_passes(spark):
+    docs = spark.createDataFrame([(1, ["b", "a", "b", "x"]), (2, []), (None, ["b"])], "review_id long, tokens array<string>")
+    vocab = spark.createDataFrame([("b", 1), ("a", 0)], "term string, term_id int")
+    vectors = J.tfidf_vectors(docs, vocab, 3)
+    kept = [line for line in vectors._jdf.queryExecution().executedPlan().toString().splitlines() if "InMemoryTableScan" in line]
+    assert len(kept) == 1 and "features_counts" in kept[0]
+    a, b = np.log(4 / 2) + 1, 2 * (np.log(4 / 3) + 1)
+    got = {r.review_id: r.features.toArray() for r in vectors.collect()}
+    assert got[1] == pytest.approx([a / np.hypot(a, b), b / np.hypot(a, b)])
+    assert list(got[2]) == [0.0, 0.0] and list(got[None]) == [0.0, 1.0]
+
+
 def test_truncated_basis_caps_rank():
     x = np.array([[1.0, 0.0, 0.0], [2.0, 0.0, 0.0]])
     v, s = truncated_basis(x.T @ x, 5)
