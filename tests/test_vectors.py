@@ -53,6 +53,31 @@ def test_pooling_masks_padding(spark):
     assert got[1] == [2.0, -1.0, 3.0, 0.0] and got[2] == [0.0, 0.0, 0.0, 0.0]
 
 
+def test_ids_and_vectors_are_looked_up_where_the_texts_are(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, ["b", "x", "a", "b", None]), (2, ["x"]), (3, []), (4, None), (None, ["a"])], "id long, t array<string>")
+    index = spark.createDataFrame([("a", 2), ("b", 1), (None, 4), ("c", 3)], "token string, token_id int")
+    matrix = spark.createDataFrame([(0, [0.0, 0.0]), (1, [-3.0, 6.0]), (2, [0.0, 0.0]), (3, [1.0, 1.0])], "token_id int, vector array<double>")
+
+    def pooled():
+        ids = E.encode_with_index(docs, "id", "t", index)
+        padded = ids.withColumn("ids", E.left_pad_last(ids["all_ids"], 4))
+        return E.pooled_mean_max(padded, "id", "ids", matrix, 2)
+
+    in_place = pooled()
+    plan = in_place._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Exchange" not in plan
+    monkeypatch.setattr(E, "fits_broadcast", lambda *_: False)
+    for df in (in_place, pooled()):
+        got = {r.id: (r.all_ids, r.pooled) for r in df.collect()}
+        assert got == {1: ([1, 2, 1], [-2.0, 4.0, 0.0, 6.0])} | {i: ([], [0.0] * 4) for i in (2, 3, 4, None)}
+
+
+def test_pooling_without_any_known_word(spark):
+    matrix = spark.createDataFrame([(0, [0.0, 0.0]), (1, [0.0, 0.0])], "token_id int, vector array<double>")
+    docs = spark.createDataFrame([(1, [0, 1])], "id int, ids array<int>")
+    assert E.pooled_mean_max(docs, "id", "ids", matrix, 2).first()["pooled"] == [0.0] * 4
+
+
 def test_sentence_vectors_match_numpy_over_whole_table(spark, sf0001):
     labelled = unique_reviews(read_table(spark, sf0001, "reviews")).filter("lower(trim(sentiment)) in ('positive', 'negative', 'pos', 'neg')")
     reviews = V.sentence_tokens(labelled.select("review_id", "review"))
